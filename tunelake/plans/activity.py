@@ -217,3 +217,39 @@ SELECT source_file, CAST(sum(n) AS BIGINT) AS rows,
        CAST(sum(n) - count(*) AS BIGINT) AS repeated
 FROM c GROUP BY source_file
 """
+
+# --- approximate summaries -----------------------------------------------------------------------
+
+
+def approx_daily_users_df(log: DataFrame, rsd: float = 0.005) -> DataFrame:
+    return log.groupBy(utc_date("ts").alias("day")).agg(F.approx_count_distinct(signed_in_user(), rsd).alias("users"))
+
+
+def approx_daily_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct signed-in users per UTC day, estimated with HyperLogLog++ (0.5% standard error)."""
+    return approx_daily_users_df(read_table(spark, tables_dir, LOG))
+
+
+def approx_session_quantiles_df(log: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    order = F.struct("ts", "itemInSession", "level")
+    sessions = (
+        log.select("sessionId", "ts", "itemInSession", "level")
+        .groupBy("sessionId")
+        .agg(
+            ((F.max("ts") - F.min("ts")) / F.lit(1000.0)).alias("seconds"),
+            F.max_by("level", order).alias("level"),
+        )
+    )
+    q = F.percentile_approx("seconds", [0.5, 0.9, 0.99], accuracy)
+    return sessions.groupBy("level").agg(q.alias("_q")).select(
+        "level",
+        F.col("_q")[0].alias("p50"),
+        F.col("_q")[1].alias("p90"),
+        F.col("_q")[2].alias("p99"),
+    )
+
+
+def approx_session_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Session length quantiles (median, 90th, 99th) per level of the session's last row,
+    with rank error at most 1/10,000."""
+    return approx_session_quantiles_df(read_table(spark, tables_dir, LOG))
