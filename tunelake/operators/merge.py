@@ -41,14 +41,19 @@ def last_per_key(df: DataFrame, keys: Sequence[str], order: Column | str) -> Dat
     )
 
 
+def new_rows(stored: DataFrame, batch: DataFrame, keys: Sequence[str], order: Column | str) -> DataFrame:
+    """The rows an insert-ignore merge adds: per key absent from ``stored``, the batch row
+    first in ``order``. Appending them to the stored table completes the merge."""
+    fresh = first_per_key(batch, keys, order).select(*stored.columns)
+    return fresh.join(stored.select(*keys), list(keys), "left_anti")
+
+
 def insert_ignore(stored: DataFrame, batch: DataFrame, keys: Sequence[str], order: Column | str) -> DataFrame:
     """Stored rows win; among new rows the first in ``order`` per key is inserted.
 
     Merging the same batch again changes nothing.
     """
-    fresh = first_per_key(batch, keys, order).select(*stored.columns)
-    new_rows = fresh.join(stored.select(*keys), list(keys), "left_anti")
-    return stored.unionByName(new_rows)
+    return stored.unionByName(new_rows(stored, batch, keys, order))
 
 
 def upsert_latest(

@@ -179,3 +179,16 @@ FROM e
 QUALIFY row_number() OVER (PARTITION BY sessionId, itemInSession ORDER BY source_file DESC, pos DESC) = 1
 ORDER BY session_id, item_session
 """
+
+
+def consolidate_events(spark: SparkSession, csv_root: str, out_path: str) -> DataFrame:
+    """Read every daily event CSV below ``csv_root`` (header in each file), keep rows with an
+    artist, project the eleven session columns and write them as one quoted CSV dataset at
+    ``out_path``. Returns the consolidated rows."""
+    from tunelake.schemas import LOG_EVENT_CSV
+    from tunelake.sinks.files import read_csv
+
+    events = read_csv(spark, csv_root, LOG_EVENT_CSV, recursive=True)
+    plays = events.where(has_artist()).select(*CONSOLIDATED_COLUMNS)
+    write_csv_quoted(plays, out_path)
+    return plays

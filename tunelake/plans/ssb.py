@@ -270,3 +270,28 @@ def layout_gain(spark: SparkSession, tables_dir: str, buckets: int = 8) -> DataF
     plain = store_plain(source, location)
     distributed = store_distributed(source, location, database, buckets)
     return layout_gain_df(plain, distributed)
+
+
+# --- bulk load from delimited text --------------------------------------------------------------
+
+
+def load_layouts(spark: SparkSession, sources: Mapping[str, str], location: str, database: str, buckets: int = 8) -> DataFrame:
+    """Load the five tables from pipe-delimited (gzip) text with their declared types, store
+    them in the plain and the distributed layout, and report rows loaded per table and layout."""
+    from tunelake.schemas import SSB
+    from tunelake.sources.files import load_delimited
+
+    loaded = {name: load_delimited(spark, sources[name], SSB[name], "|") for name in TABLES}
+    plain = store_plain(loaded, location)
+    distributed = store_distributed(plain, location, database, buckets)
+    counts = [
+        layout[name].agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(name).alias("table_name"), F.lit(label).alias("layout"), "row_count"
+        )
+        for label, layout in (("plain", plain), ("distributed", distributed))
+        for name in TABLES
+    ]
+    result = counts[0]
+    for c in counts[1:]:
+        result = result.unionByName(c)
+    return result
