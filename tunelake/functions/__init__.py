@@ -6,6 +6,7 @@ from tunelake.functions.timecols import (
     calendar_parts,
     epoch_millis_utc,
     epoch_seconds_utc,
+    hour_start,
     instant_to_utc,
     utc_date,
     weekday,
@@ -17,6 +18,7 @@ __all__ = [
     "epoch_millis_utc",
     "epoch_seconds_utc",
     "hash_key",
+    "hour_start",
     "instant_to_utc",
     "truncate_scale",
     "utc_date",

@@ -37,6 +37,12 @@ def instant_to_utc(ts: ColumnOrName) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(_col(ts)), _epoch())
 
 
+def hour_start(ts: ColumnOrName) -> Column:
+    """The start of the hour holding a ``timestamp_ntz``, without any time-zone conversion
+    (``date_trunc`` would return a zoned timestamp read in the session zone)."""
+    return F.timestamp_add("HOUR", F.timestamp_diff("HOUR", _epoch(), _col(ts)), _epoch())
+
+
 def utc_date(ms: ColumnOrName) -> Column:
     """The UTC calendar date of an epoch-millisecond value."""
     return F.to_date(epoch_millis_utc(ms))
