@@ -1,7 +1,7 @@
 """Column expressions shared by the jobs. All are built-in Spark expressions, so they stay in
 whole-stage code generation and never start a Python worker."""
 
-from tunelake.functions.coerce import as_int, hash_key, truncate_scale, whole_seconds
+from tunelake.functions.coerce import approx_distinct, as_int, hash_key, truncate_scale, whole_seconds
 from tunelake.functions.timecols import (
     calendar_parts,
     epoch_millis_utc,
@@ -13,6 +13,7 @@ from tunelake.functions.timecols import (
 )
 
 __all__ = [
+    "approx_distinct",
     "as_int",
     "calendar_parts",
     "epoch_millis_utc",

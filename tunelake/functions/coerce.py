@@ -46,3 +46,12 @@ def hash_key(session_id: Column | str, start_time: Column | str) -> Column:
             F.date_format(_col(start_time), "yyyy-MM-dd HH:mm:ss"),
         )
     )
+
+
+def approx_distinct(c: Column | str, rsd: float = 0.005) -> Column:
+    """HyperLogLog++ distinct count of ``c`` with relative standard deviation ``rsd``.
+
+    Values are digested with SHA-256 before Spark's own hashing: short, similar strings such as
+    numeric user ids ('108', '127') get 64-bit hashes whose leading bits coincide, which puts
+    them in the same sketch register and undercounts small groups."""
+    return F.approx_count_distinct(F.sha2(_col(c).cast("string"), 256), rsd)

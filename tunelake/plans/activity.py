@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunelake.functions import epoch_millis_utc, utc_date
+from tunelake.functions import approx_distinct, epoch_millis_utc, utc_date
 from tunelake.operators.merge import previous_in_order
 from tunelake.sources import read_table
 
@@ -222,11 +222,12 @@ FROM c GROUP BY source_file
 
 
 def approx_daily_users_df(log: DataFrame, rsd: float = 0.005) -> DataFrame:
-    return log.groupBy(utc_date("ts").alias("day")).agg(F.approx_count_distinct(signed_in_user(), rsd).alias("users"))
+    return log.groupBy(utc_date("ts").alias("day")).agg(approx_distinct(signed_in_user(), rsd).alias("users"))
 
 
 def approx_daily_users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct signed-in users per UTC day, estimated with HyperLogLog++ (0.5% standard error)."""
+    """Distinct signed-in users per UTC day, estimated with HyperLogLog++ (0.5% standard error).
+    Each day costs a fixed-size sketch per partition in the shuffle, however many users it has."""
     return approx_daily_users_df(read_table(spark, tables_dir, LOG))
 
 

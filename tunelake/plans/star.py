@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunelake.functions import as_int, calendar_parts, epoch_millis_utc, epoch_seconds_utc, hash_key
+from tunelake.functions import approx_distinct, as_int, calendar_parts, epoch_millis_utc, epoch_seconds_utc, hash_key
 from tunelake.functions.coerce import whole_seconds
 from tunelake.operators.merge import first_per_key
 from tunelake.operators.ordering import TABLE_ORDER, play_order
@@ -516,7 +516,7 @@ HAVING count(DISTINCT (artist_name, artist_location, artist_latitude, artist_lon
 def approx_song_listeners_df(log: DataFrame, catalog: DataFrame, rsd: float = 0.01) -> DataFrame:
     resolved = resolve_first(log, catalog).where(F.col("song_id").isNotNull())
     listener = F.when(F.col("user_id").isNotNull(), F.col("user_id"))
-    return resolved.groupBy("song_id").agg(F.approx_count_distinct(listener, rsd).alias("listeners"))
+    return resolved.groupBy("song_id").agg(approx_distinct(listener, rsd).alias("listeners"))
 
 
 def approx_song_listeners(spark: SparkSession, tables_dir: str) -> DataFrame:
