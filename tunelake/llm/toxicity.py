@@ -22,7 +22,8 @@ from tunelake.sources.tables import read_table
 NGRAM_BYTES = (3, 4, 5)
 #: N-grams share features by hash, so the model has one size for any corpus.
 FEATURE_BITS = 18
-SMOOTHING = 1.0
+#: Weight, in documents, of the belief that an n-gram is as common in toxic texts as in others.
+PRIOR_DOCUMENTS = 40
 #: Most labelled documents that the classifier is fitted on.
 TRAINING_DOCUMENTS = 10_000
 TOXIC_FROM = 0.3
@@ -60,7 +61,17 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-np.clip(self.logit(features(text)) / self.temperature, -30, 30))))
 
 
-def fit_weights(texts: list[np.ndarray], y: np.ndarray, epochs: int = 12, batch: int = 64, rate: float = 0.05) -> ToxicityModel:
+def log_count_ratios(texts: list[np.ndarray], y: np.ndarray) -> np.ndarray:
+    """How much likelier each feature is in a text of label 1; rare features stay close to zero."""
+    counts = np.zeros((2, 1 << FEATURE_BITS))
+    for found, label in zip(texts, y, strict=True):
+        counts[int(label), found] += 1
+    prior = PRIOR_DOCUMENTS * (counts.sum(axis=0) + 1) / (len(y) + 2)
+    shares = (counts + prior) / (np.array([[(y == 0).sum()], [(y == 1).sum()]]) + PRIOR_DOCUMENTS)
+    return np.log(shares[1]) - np.log(shares[0])
+
+
+def fit_weights(texts: list[np.ndarray], y: np.ndarray, epochs: int = 8, batch: int = 64, rate: float = 0.05) -> ToxicityModel:
     """Log-count ratios and logistic regression by Adagrad on texts given as feature arrays.
 
     A fifth of the texts is kept back to set the temperature. Without texts of both labels, the
@@ -72,10 +83,7 @@ def fit_weights(texts: list[np.ndarray], y: np.ndarray, epochs: int = 12, batch:
     rng = np.random.default_rng(5)
     order = rng.permutation(len(y))
     unseen, seen = order[: len(y) // 5], order[len(y) // 5 :]
-    counts = np.full((2, 1 << FEATURE_BITS), SMOOTHING)
-    for i in seen:
-        counts[int(y[i]), texts[i]] += 1
-    ratios = np.log(counts[1] / counts[1].sum()) - np.log(counts[0] / counts[0].sum())
+    ratios = log_count_ratios([texts[i] for i in seen], y[seen])
     weights, bias = np.zeros(1 << FEATURE_BITS), float(np.log(y.mean() / (1 - y.mean())))
     squares, bias_square = np.full(1 << FEATURE_BITS, 1e-8), 1e-8
     for _ in range(epochs):
