@@ -32,8 +32,9 @@ def word_hashes(text: bytes) -> np.ndarray:
 def with_repeated_words(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
     """``docs`` with ``repeated``: stretches of words that a document with a smaller id has too."""
 
-    def payload(text: bytes, units: np.ndarray, first: int, end: int) -> bytes:
-        return stretch_hashes(units[first : end + window_words - 1], window_words).tobytes()
+    def payloads(text: bytes, units: np.ndarray, first: list[int], end: list[int]) -> list[bytes]:
+        hashes = stretch_hashes(units, window_words).tobytes()
+        return [hashes[8 * a : 8 * b] for a, b in zip(first, end, strict=True)]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         anchor, holders = None, {}
@@ -55,7 +56,7 @@ def with_repeated_words(docs: DataFrame, window_words: int = WINDOW_WORDS) -> Da
             yield pa.RecordBatch.from_pydict({"row": row[new], "start": start[new], "end": start[last] + 1})
 
     windows = Windows(word_hashes, window_words, min(ANCHOR_WORDS, window_words))
-    return with_repeats(docs, windows, F.min("doc_id") < F.max("doc_id"), payload, compare)
+    return with_repeats(docs, windows, F.min("doc_id") < F.max("doc_id"), payloads, compare)
 
 
 def without_repeated_words(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:

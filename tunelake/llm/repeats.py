@@ -111,26 +111,20 @@ def with_repeats(
     docs: DataFrame,
     windows: Windows,
     repeats: Column,
-    payload: Callable[[bytes, np.ndarray, int, int], bytes],
+    payloads: Callable[[bytes, np.ndarray, list[int], list[int]], list[bytes]],
     compare: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
 ) -> DataFrame:
     """``docs`` with ``repeated``: starts and ends, in units, of stretches covered by repeated windows.
 
-    ``payload`` packs a run of windows (text, unit hashes, first start, end) for ``compare``, which
+    ``payloads`` packs runs of windows (text, unit hashes, first starts, ends) for ``compare``, which
     gets ``anchor, doc_id, row, start, payload`` ordered by anchor and doc_id, each anchor in one
     task, and returns ``row, start, end`` of runs of repeated window starts. Stretches may touch or
     overlap and are in order of their starts; texts without any have null.
     """
     get_bits = shared(docs.sparkSession, repeated_anchors(docs, windows, repeats))
 
-    @F.arrow_udf("boolean")
-    def is_suspect(texts: pa.Array) -> pa.Array:
-        anchors = (windows.anchored(windows.units(x.as_py() or b""))[0] for x in texts.cast(pa.binary()))
-        return pa.array([bool(passes(get_bits(), a).any()) for a in anchors], pa.bool_())
-
-    suspects = docs.where(is_suspect(docs["text"]))
     packed = F.struct(*(docs[c] for c in docs.columns)).alias("doc")
-    suspects = saved(suspects.select(packed, F.monotonically_increasing_id().alias("row")), "repeats-suspects")
+    numbered = saved(docs.select(packed, F.monotonically_increasing_id().alias("row")), "repeats-documents")
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -140,17 +134,16 @@ def with_repeats(
                 anchors, first, end = windows.anchored(units)
                 kept = passes(get_bits(), anchors)
                 if kept.any():
-                    packs = [payload(text, units, a, b) for a, b in zip(first[kept].tolist(), end[kept].tolist(), strict=True)]
+                    packs = payloads(text, units, first[kept].tolist(), end[kept].tolist())
                     columns = [pa.array(anchors[kept].view(np.int64)), pa.repeat(doc, len(packs)), pa.repeat(row, len(packs)), pa.array(first[kept]), pa.array(packs, pa.binary())]
                     yield pa.RecordBatch.from_arrays(columns, ["anchor", "doc_id", "row", "start", "payload"])
 
     kind = dict(docs.dtypes)["doc_id"]
-    sent = suspects.select("doc.doc_id", "row", "doc.text").mapInArrow(runs, f"anchor bigint, doc_id {kind}, row bigint, start bigint, payload binary")
+    sent = numbered.select("doc.doc_id", "row", "doc.text").mapInArrow(runs, f"anchor bigint, doc_id {kind}, row bigint, start bigint, payload binary")
     met = sent.repartition("anchor").sortWithinPartitions("anchor", "doc_id").mapInArrow(compare, "row bigint, start bigint, end bigint")
     covered = met.select("row", F.struct("start", (F.col("end") + (windows.length - 1)).alias("end")).alias("s"))
     covered = covered.groupBy("row").agg(F.array_sort(F.collect_list("s")).alias("repeated"))
-    clean = docs.where(~is_suspect(docs["text"])).withColumn("repeated", F.lit(None).cast("array<struct<start:bigint,end:bigint>>"))
-    return suspects.join(covered, "row", "left").select("doc.*", "repeated").union(clean)
+    return numbered.join(covered, "row", "left").select("doc.*", "repeated")
 
 
 def merged(repeated: list[dict] | None) -> list[tuple[int, int]]:

@@ -15,5 +15,5 @@ from tunelake.runtime import new_work_dir
 def saved(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` as Parquet to a fresh shared folder and read it back."""
     path = new_work_dir(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

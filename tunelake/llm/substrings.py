@@ -73,8 +73,8 @@ def with_repeated_bytes(docs: DataFrame, match_bytes: int = MATCH_BYTES) -> Data
     text or another; matches do not cross texts.
     """
 
-    def payload(text: bytes, units: np.ndarray, first: int, end: int) -> bytes:
-        return text[first : end + match_bytes - 1]
+    def payloads(text: bytes, units: np.ndarray, first: list[int], end: list[int]) -> list[bytes]:
+        return [text[a : b + match_bytes - 1] for a, b in zip(first, end, strict=True)]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: list[tuple[int, int, int]] = []
@@ -114,7 +114,7 @@ def with_repeated_bytes(docs: DataFrame, match_bytes: int = MATCH_BYTES) -> Data
         yield flush()
 
     windows = Windows(byte_hashes, match_bytes, min(ANCHOR_BYTES, match_bytes))
-    return with_repeats(docs, windows, F.count("*") > 1, payload, compare)
+    return with_repeats(docs, windows, F.count("*") > 1, payloads, compare)
 
 
 def document_substrings(spark: SparkSession, tables_dir: str) -> DataFrame:
