@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,9 +24,12 @@ def truncate_scale(c: Column | str, scale: int = 0, mode: str = "truncate") -> C
     """
     x = _col(c)
     if mode == "truncate":
-        factor = F.lit(10.0**scale)
-        cut = F.when(x < 0, F.ceil(x * factor)).otherwise(F.floor(x * factor))
-        return cut / factor if scale else cut.cast("bigint")
+        if not scale:
+            return F.when(x < 0, F.ceil(x)).otherwise(F.floor(x)).cast("bigint")
+        # As decimals: in binary, 0.29 * 100 is just below 29.
+        exact = x.cast("string").cast("decimal(38,18)")
+        cut = F.when(exact < 0, F.ceil(exact, F.lit(scale))).otherwise(F.floor(exact, F.lit(scale)))
+        return cut.cast("double")
     if mode == "round":
         return F.round(x, scale)
     raise ValueError(f"unknown mode {mode!r}")
@@ -49,9 +54,8 @@ def hash_key(session_id: Column | str, start_time: Column | str) -> Column:
 
 
 def approx_distinct(c: Column | str, rsd: float = 0.005) -> Column:
-    """HyperLogLog++ distinct count of ``c`` with relative standard deviation ``rsd``.
+    """HyperLogLog distinct count of ``c`` with relative standard deviation ``rsd`` at most.
 
-    Values are digested with SHA-256 before Spark's own hashing: short, similar strings such as
-    numeric user ids ('108', '127') get 64-bit hashes whose leading bits coincide, which puts
-    them in the same sketch register and undercounts small groups."""
-    return F.approx_count_distinct(F.sha2(_col(c).cast("string"), 256), rsd)
+    The sketch of a small group holds little more than its values, so many small groups are cheap."""
+    registers = math.ceil(math.log2((1.04 / rsd) ** 2))
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(_col(c).cast("string"), F.lit(registers))), F.lit(0))

@@ -16,7 +16,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tunelake.runtime import broadcast_bounded
 
 
 def _order_col(order: Column | str) -> Column:
@@ -92,12 +91,11 @@ def dense_keys(
     bucket: Column,
     start_after: int = 0,
     name: str = "key",
-    max_buckets: int = 2_000_000,
 ) -> DataFrame:
     """Number rows 1..N in ``order``, then add ``start_after``: unique keys with no gaps.
 
     ``bucket`` must not decrease along ``order`` (for example the hour of a timestamp that
-    leads ``order``). Rows are numbered inside their bucket, and each bucket is offset by the
+    leads ``order``); rows without a bucket come first. Rows are numbered inside their bucket, and each bucket is offset by the
     row count of all earlier buckets. Only the per-bucket counts meet in one place, never the
     rows, so the work spreads over as many tasks as there are buckets.
     """
@@ -106,9 +104,9 @@ def dense_keys(
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_offset"))
     within = Window.partitionBy("_bucket").orderBy(*order)
-    numbered = b.withColumn("_n", F.row_number().over(within)).join(
-        broadcast_bounded(offsets, max_buckets), "_bucket"
-    )
+    offsets = offsets.withColumnRenamed("_bucket", "_of")
+    numbered = b.withColumn("_n", F.row_number().over(within))
+    numbered = numbered.join(offsets, F.col("_bucket").eqNullSafe(F.col("_of")))
     key = (F.col("_offset") + F.col("_n") + F.lit(start_after)).cast("bigint").alias(name)
     return numbered.select(key, *df.columns)
 

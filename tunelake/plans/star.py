@@ -421,8 +421,9 @@ def top_songs_df(log: DataFrame, catalog: DataFrame, k: int = 10) -> DataFrame:
     order = [F.col("plays").desc(), F.col("song_id").asc()]
     head = F.broadcast(top_k(counts, k, order, rank="rank"))
     return (
-        head.join(songs.select("song_id", "title", "artist_id"), "song_id", "left")
-        .join(artists.select("artist_id", F.col("name").alias("artist_name")), "artist_id", "left")
+        # Inner joins, so that the ten rows can be the broadcast side: both tables hold every counted song.
+        head.join(songs.select("song_id", "title", "artist_id"), "song_id")
+        .join(artists.select("artist_id", F.col("name").alias("artist_name")), "artist_id")
         .select("song_id", "title", "artist_name", "plays", "rank")
     )
 
@@ -525,11 +526,14 @@ def approx_song_listeners(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sample_plays_df(log: DataFrame, fraction: float = 0.01, seed: int = 7) -> DataFrame:
-    """Plays kept independently with probability ``fraction``; the same seed keeps the same rows
-    for the same input files."""
+    """Plays kept independently with probability ``fraction``.
+
+    ``log`` is a Parquet scan. A row's place in its file decides, so the same seed keeps the same
+    rows however the files are split over tasks."""
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
     return (
-        plays(log)
-        .sample(withReplacement=False, fraction=fraction, seed=seed)
+        log.where(F.shiftrightunsigned(place, 11) < int(fraction * 2**53))
+        .transform(plays)
         .select(
             "ts",
             F.col("sessionId").alias("session_id"),

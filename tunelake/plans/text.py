@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tunelake.operators.topk import top_k
-from tunelake.runtime import broadcast_bounded
 from tunelake.sources import read_table
 
 POSTS = "posts"
@@ -23,7 +22,6 @@ TAGGED = "tagged_words"
 # character is a token of its own.
 TOKEN_PATTERN = r"(?U)\w+|[^\w\s]"
 PROPER_NOUN_TAGS = ("NNP", "NNPS")
-LEXICON_MAX_ROWS = 5_000_000
 
 
 def title_word_count_df(posts: DataFrame, k: int = 5) -> DataFrame:
@@ -72,7 +70,7 @@ def _features(tokens: DataFrame) -> DataFrame:
 def _most_frequent_tag(df: DataFrame, keys: list[str], name: str) -> DataFrame:
     counts = df.groupBy(*keys, "tag").agg(F.count(F.lit(1)).alias("_n"))
     best = counts.groupBy(*keys).agg(F.min_by("tag", F.struct(-F.col("_n"), F.col("tag"))).alias(name))
-    return broadcast_bounded(best, LEXICON_MAX_ROWS)
+    return best
 
 
 def train_tagger(labelled: DataFrame) -> dict[str, DataFrame]:
@@ -143,14 +141,16 @@ def tagged_title_tokens(posts: DataFrame, labelled: DataFrame) -> DataFrame:
 
 
 def tag_title_tokens_df(posts: DataFrame, labelled: DataFrame) -> DataFrame:
-    tagged = tagged_title_tokens(posts, labelled)
-    grouped = tagged.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("position", "tag", "word"))).alias("_t"))
+    # Tags depend on the title alone, so each distinct title is tagged once and posts look theirs up.
+    titles = posts.select(F.struct(F.col("data.title").alias("id"), F.col("data.title").alias("title")).alias("data"))
+    tagged = tagged_title_tokens(titles.where("data.title IS NOT NULL").distinct(), labelled)
+    grouped = tagged.groupBy(F.col("id").alias("title")).agg(F.sort_array(F.collect_list(F.struct("position", "tag", "word"))).alias("_t"))
     annotation = F.transform(
         "_t", lambda t: F.struct(t["tag"].alias("result"), F.create_map(F.lit("word"), t["word"]).alias("metadata"))
     )
     titled = posts.select(F.col("data.id").alias("id"), F.col("data.title").alias("title"))
     empty = F.array().cast("array<struct<result:string,metadata:map<string,string>>>")
-    return titled.join(grouped.select("id", annotation.alias("pos")), "id", "left").select(
+    return titled.join(grouped.select("title", annotation.alias("pos")), "title", "left").select(
         "id", "title", F.coalesce(F.col("pos"), empty).alias("pos")
     )
 

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
-from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,9 +20,23 @@ CORRUPT = "corrupt_record"
 
 
 def relative_path(root: str) -> Column:
-    """The scanned file's path relative to ``root``."""
-    root_path = urlparse(root).path.rstrip("/") if "://" in root or root.startswith("file:") else root.rstrip("/")
-    return F.regexp_extract(F.col("_metadata.file_path"), re.escape(root_path) + r"/(.*)$", 1)
+    """The scanned file's path relative to ``root``.
+
+    For a root with wildcards, paths are relative to its last folder before the first wildcard. A
+    file elsewhere raises an error, since an empty or wrong path would merge the records of files.
+    """
+    base = re.sub(r"^[A-Za-z][\w+.-]*:(//[^/]*)?(?=/)", "", root)
+    wildcard = re.search(r"[*?\[{]", base)
+    if wildcard:
+        base = base[: base.rfind("/", 0, wildcard.start()) + 1]
+    base = base.rstrip("/")
+    # File paths are URIs: decode their escapes, but keep plus signs as they are.
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    start = F.locate(f"{base}/", path)
+    unknown = F.raise_error(F.concat(F.lit(f"not below {root}: "), path))
+    return F.when(start > 0, F.substring(path, start + F.lit(len(base) + 1), F.length(path))).when(
+        path.endswith(base), F.substring_index(path, "/", -1)
+    ).otherwise(unknown.cast("string"))
 
 
 def _json_reader(spark: SparkSession, schema: T.StructType):
@@ -48,26 +61,26 @@ def read_song_catalog(spark: SparkSession, root: str, ordered: bool = False) ->
 def read_log_permissive(spark: SparkSession, root: str) -> DataFrame:
     """One row per line of every log file below ``root``.
 
-    Well-formed lines give typed fields and ``corrupt_record`` NULL. Malformed lines are not
-    dropped and do not fail the job: their fields are NULL and ``corrupt_record`` holds the raw
-    line, so they can be routed to a rejects table."""
+    Well-formed lines give typed fields and ``corrupt_record`` NULL. Malformed lines, and lines with
+    a value of the wrong type, are not dropped and do not fail the job: their fields are NULL and
+    ``corrupt_record`` holds the raw line, so they can be routed to a rejects table. Lines are read
+    as text and parsed whole, so which lines are bad does not depend on the columns a query reads."""
+    lines = spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "*.json").text(root)
+    return parse_log_lines(lines.withColumn("source_file", relative_path(root)))
+
+
+def parse_log_lines(lines: DataFrame) -> DataFrame:
+    """Log rows from text lines in ``value``, with their ``source_file`` and ``corrupt_record``."""
     schema = T.StructType([*LOG_EVENT.fields, T.StructField(CORRUPT, T.StringType(), True)])
-    df = (
-        _json_reader(spark, schema)
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", CORRUPT)
-        .json(root)
-    )
-    bad = F.col(CORRUPT).isNotNull()
-    fields = [F.when(~bad, F.col(f.name)).alias(f.name) for f in LOG_EVENT.fields]
-    return df.select(*fields, relative_path(root).alias("source_file"), F.col(CORRUPT))
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+    parsed = lines.where(F.trim("value") != "").withColumn("_event", F.from_json("value", schema, options))
+    bad = F.col("_event").isNull() | F.col(f"_event.{CORRUPT}").isNotNull()
+    fields = [F.when(~bad, F.col(f"_event.{f.name}")).alias(f.name) for f in LOG_EVENT.fields]
+    return parsed.select(*fields, "source_file", F.when(bad, F.col("value")).alias(CORRUPT))
 
 
 def split_rejects(scanned: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Good rows (without the corrupt column) and rejected lines of a permissive scan.
-
-    Rejects keep every column: Spark refuses a scan that reads the corrupt-record column
-    alone, since lines are then not fully parsed."""
+    """Good rows (without the corrupt column) and rejected lines of a permissive scan."""
     good = scanned.where(F.col(CORRUPT).isNull()).drop(CORRUPT)
     rejects = scanned.where(F.col(CORRUPT).isNotNull())
     return good, rejects
@@ -115,12 +128,17 @@ def conform(raw: DataFrame, target: T.StructType) -> tuple[DataFrame, DataFrame]
     return typed.drop("_failed"), report
 
 
-def stage_events(spark: SparkSession, root: str, staging_path: str, report_path: str) -> DataFrame:
-    """Append the log files below ``root`` to the staging table at ``staging_path``, fields
-    bound by name and coerced to the table's types; conversion failures are written to
-    ``report_path``. Returns the staging table."""
+def conformed_events(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """The log files below ``root``, fields bound by name and coerced to the staging table's types,
+    and a report of the values that could not be converted."""
     raw = _json_reader(spark, _as_text(STAGING_EVENTS)).json(root).withColumn("source_file", relative_path(root))
-    typed, report = conform(raw, STAGING_EVENTS)
+    return conform(raw, STAGING_EVENTS)
+
+
+def stage_events(spark: SparkSession, root: str, staging_path: str, report_path: str) -> DataFrame:
+    """Append the log files below ``root`` to the staging table at ``staging_path``; conversion
+    failures are written to ``report_path``. Returns the staging table."""
+    typed, report = conformed_events(spark, root)
     typed.write.mode("append").parquet(staging_path)
     report.write.mode("overwrite").parquet(report_path)
     return spark.read.schema(STAGING_EVENTS).parquet(staging_path)
@@ -141,16 +159,11 @@ SONG_PATHS = [
 ]
 
 
-def stage_by_paths(
-    spark: SparkSession,
-    root: str,
-    paths: Sequence[str],
-    target: T.StructType,
-    staging_path: str,
-    report_path: str,
-) -> DataFrame:
-    """Append records to a staging table where the n-th JSON path feeds the n-th column.
-    Each line of each ``*.json`` file below ``root`` is one record."""
+def conformed_by_paths(
+    spark: SparkSession, root: str, paths: Sequence[str], target: T.StructType
+) -> tuple[DataFrame, DataFrame]:
+    """Records where the n-th JSON path feeds the n-th column, coerced to ``target``'s types, and a
+    report of failures. Each line of each ``*.json`` file below ``root`` is one record."""
     if len(paths) != len(target.fields):
         raise ValueError(f"{len(paths)} paths for {len(target.fields)} columns")
     lines = (
@@ -160,7 +173,19 @@ def stage_by_paths(
         .where(F.trim("value") != "")
     )
     raw = lines.select(*[F.get_json_object("value", p).alias(f.name) for p, f in zip(paths, target.fields)])
-    typed, report = conform(raw, target)
+    return conform(raw, target)
+
+
+def stage_by_paths(
+    spark: SparkSession,
+    root: str,
+    paths: Sequence[str],
+    target: T.StructType,
+    staging_path: str,
+    report_path: str,
+) -> DataFrame:
+    """Append the records of :func:`conformed_by_paths` to a staging table and return the table."""
+    typed, report = conformed_by_paths(spark, root, paths, target)
     typed.write.mode("append").parquet(staging_path)
     report.write.mode("overwrite").parquet(report_path)
     return spark.read.schema(target).parquet(staging_path)
