@@ -37,8 +37,8 @@ def summed(rows: DataFrame, count: Callable[[Iterator[pa.RecordBatch]], np.ndarr
             yield pa.RecordBatch.from_pydict({"start": [start], "sums": [values.tobytes()]})
 
     schema = "start bigint, sums binary"
-    pieces = rows.mapInArrow(partial, schema).repartition("start").mapInArrow(total, schema).collect()
+    pieces = rows.mapInArrow(partial, schema).repartition("start").mapInArrow(total, schema)
     out = np.zeros(cells, np.int64)
-    for start, piece in pieces:
+    for start, piece in pieces.toLocalIterator():
         out[start : start + SLICE_CELLS] = np.frombuffer(bytes(piece), np.int64)
     return out
