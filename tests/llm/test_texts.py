@@ -11,6 +11,7 @@ import pytest
 import xxhash
 
 from tunelake.llm import leaks, mixing, passages, pieces, simhash, substrings
+from tunelake.llm.automata import SuffixAutomaton
 from tunelake.llm.components import connected_components
 
 WORDS = "the of and to a in rain stone river light é ß 漢字 over under near".split()
@@ -77,6 +78,19 @@ def test_components_of_a_long_chain(spark):
     assert connected_components(edges.limit(0)).count() == 0
 
 
+def test_matching_statistics_match_brute_force():
+    rng = random.Random(5)
+    for _ in range(300):
+        added = [[rng.choice([b"a", b"b", b"c"]) for _ in range(rng.randrange(10))] for _ in range(rng.randrange(5))]
+        automaton = SuffixAutomaton()
+        for words in added:
+            automaton.add(words)
+        runs = {tuple(words[i:j]) for words in added for j in range(len(words) + 1) for i in range(j)}
+        asked = [rng.choice([b"a", b"b", b"c", b"d"]) for _ in range(12)]
+        want = [max((n for n in range(1, i + 1) if tuple(asked[i - n : i]) in runs), default=0) for i in range(1, 13)]
+        assert list(automaton.matching_statistics(asked)) == want
+
+
 def test_repeated_passages_match_brute_force(docs):
     first, want = {}, Counter()
     texts = [(d, (t or "").encode().split()) for d, t, *_ in invented_rows()]

@@ -2,6 +2,10 @@
 
 A passage is repeated where a window of consecutive words also stands in a document with a smaller
 id. Every word that such a window covers goes; the first document to hold a passage keeps it.
+
+The corpus is its own reference, so it is cut into shards by anchor: stretches of text that could hold
+the same window meet in one shard. There they stream past a suffix automaton of the documents with
+smaller ids, which tells how long a run of earlier text ends at each word.
 """
 
 from __future__ import annotations
@@ -16,7 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from tunelake.llm.repeats import Windows, kept_parts, merged, stretch_hashes, with_repeats
+from tunelake.llm.automata import SuffixAutomaton
+from tunelake.llm.repeats import Windows, kept_parts, merged, with_repeats
 from tunelake.sources.tables import read_table
 
 WINDOW_WORDS = 13
@@ -33,22 +38,30 @@ def with_repeated_words(docs: DataFrame, window_words: int = WINDOW_WORDS) -> Da
     """``docs`` with ``repeated``: stretches of words that a document with a smaller id has too."""
 
     def payloads(text: bytes, units: np.ndarray, first: list[int], end: list[int]) -> list[bytes]:
-        hashes = stretch_hashes(units, window_words).tobytes()
-        return [hashes[8 * a : 8 * b] for a, b in zip(first, end, strict=True)]
+        words = text.split()
+        return [b" ".join(words[a : b + window_words - 1]) for a, b in zip(first, end, strict=True)]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        anchor, holders = None, {}
+        shard = holder = None
+        earlier, own = SuffixAutomaton(), set()
         for batch in batches:
             rows, starts = [], []
-            for at, doc, row, start, windows in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if at != anchor:
-                    anchor, holders = at, {}
+            for anchor, doc, row, start, stretch in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 if doc is None:
                     continue
-                for i, window in enumerate(np.frombuffer(windows, np.uint64).tolist()):
-                    if holders.setdefault(window, doc) < doc:
-                        rows.append(row)
-                        starts.append(start + i)
+                if anchor != shard:
+                    earlier, own = SuffixAutomaton(), set()
+                elif doc != holder:
+                    for new in own:
+                        earlier.add(new.split())
+                    own = set()
+                shard, holder = anchor, doc
+                words = stretch.split()
+                ends = [i for i, n in enumerate(earlier.matching_statistics(words), 1) if n >= window_words]
+                rows.extend([row] * len(ends))
+                starts.extend(start + i - window_words for i in ends)
+                if len(ends) <= len(words) - window_words:  # some window is new
+                    own.add(stretch)
             # Neighbouring starts of a text are one run.
             row, start = np.array(rows, np.int64), np.array(starts, np.int64)
             new = np.flatnonzero(np.concatenate([[True], (np.diff(row) != 0) | (np.diff(start) != 1)])) if rows else row
