@@ -4,9 +4,9 @@ returns for that SQL, on the 0.01 scale tables."""
 import pytest
 
 from tests.oracle import compare
-from tunelake.plans import activity, loads, sessions, ssb, star, text, weblog
+from tunelake.plans import activity, listening, loads, sessions, ssb, star, text, weblog
 
-MODULES = [activity, star, loads, sessions, ssb, weblog, text]
+MODULES = [activity, listening, star, loads, sessions, ssb, weblog, text]
 CASES = [
     (mod, name[:-4].lower())
     for mod in MODULES
