@@ -25,6 +25,8 @@ from tunelake.llm.models import shared
 from tunelake.llm.scratch import saved
 
 FILTER_BITS = 27
+#: The filter looks at this many leading bits of an anchor, so no more are counted.
+KEY_BITS = 32
 
 
 def joined_hashes(hashes: np.ndarray, distance: int) -> np.ndarray:
@@ -72,9 +74,13 @@ class Windows:
         return hashes[places[first]], first, np.append(first[1:], len(places))
 
 
-def filter_places(anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    shift = np.uint64(64 - FILTER_BITS)
-    return (anchors >> shift).astype(np.int64), (anchors * np.uint64(0x9E3779B97F4A7C15) >> shift).astype(np.int64)
+def filter_keys(anchors: np.ndarray) -> np.ndarray:
+    return (anchors >> np.uint64(64 - KEY_BITS)).astype(np.uint32)
+
+
+def filter_places(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    mixed = keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - FILTER_BITS)
+    return (keys >> np.uint32(KEY_BITS - FILTER_BITS)).astype(np.int64), mixed.astype(np.int64)
 
 
 def repeated_anchors(docs: DataFrame, windows: Windows, repeats: Column) -> np.ndarray:
@@ -83,27 +89,27 @@ def repeated_anchors(docs: DataFrame, windows: Windows, repeats: Column) -> np.n
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for doc, text in zip(batch["doc_id"], batch["text"].cast(pa.binary()), strict=True):
-                found = windows.anchored(windows.units(text.as_py() or b""))[0].view(np.int64)
+                found = filter_keys(windows.anchored(windows.units(text.as_py() or b""))[0]).view(np.int32)
                 if len(found):
-                    yield pa.RecordBatch.from_arrays([pa.array(found), pa.repeat(doc, len(found))], ["anchor", "doc_id"])
+                    yield pa.RecordBatch.from_arrays([pa.array(found), pa.repeat(doc, len(found))], ["key", "doc_id"])
 
     kinds = dict(docs.dtypes)
-    found = docs.select("doc_id", "text").mapInArrow(anchors, f"anchor bigint, doc_id {kinds['doc_id']}")
-    repeated = found.groupBy("anchor").agg(repeats.alias("repeats")).where("repeats")
+    found = docs.select("doc_id", "text").mapInArrow(anchors, f"key int, doc_id {kinds['doc_id']}")
+    repeated = found.groupBy("key").agg(repeats.alias("repeats")).where("repeats")
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            both = np.concatenate(filter_places(batch["anchor"].to_numpy().view(np.uint64)))
+            both = np.concatenate(filter_places(batch["key"].to_numpy().view(np.uint32)))
             yield pa.RecordBatch.from_pydict({"word": both >> 6, "bit": np.left_shift(np.int64(1), both & 63)})
 
-    words = repeated.select("anchor").mapInArrow(places, "word bigint, bit bigint").groupBy("word").agg(F.bit_or("bit").alias("bits"))
+    words = repeated.select("key").mapInArrow(places, "word bigint, bit bigint").groupBy("word").agg(F.bit_or("bit").alias("bits"))
     table, out = words.toArrow(), np.zeros(1 << FILTER_BITS - 6, np.int64)
     out[table["word"].to_numpy()] = table["bits"].to_numpy()
     return out
 
 
 def passes(bits: np.ndarray, anchors: np.ndarray) -> np.ndarray:
-    one, two = filter_places(anchors)
+    one, two = filter_places(filter_keys(anchors))
     return (bits[one >> 6] >> (one & 63) & bits[two >> 6] >> (two & 63) & 1).astype(bool)
 
 
