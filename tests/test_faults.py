@@ -114,3 +114,21 @@ def test_approximate_counts(spark):
     for group, count in rows.groupBy("g").agg(approx_distinct("v", 0.01)).collect():
         assert count == pytest.approx(2_500 if group else 7_500, rel=0.03)
     assert rows.limit(5).agg(approx_distinct("v")).first()[0] == 0
+
+
+def test_access_line_fields_equal_a_plain_search(spark):
+    """Made-up lines with text around the match, separators inside fields and no match at all."""
+    import re
+
+    from tunelake.plans import weblog
+
+    good = 'h - - [01/Aug/1995:00:00:01 -0400] "GET /a HTTP/1.0" 200 5'
+    lines = [good, f"x y {good} tail", f"a\nb {good}\nmore", good.replace("h -", "|h| ||"), good.replace("/a", "/a|b| "),
+             good + "\n" + good, "", "a |b |c |d |e |f |g |h |i", good.replace(" 5", " -"), "$1 |x", "[ ] \\1"]
+    rows = spark.createDataFrame([(v,) for v in lines] + [(None,)], "value string")
+    for pattern in (weblog.STRICT_PATTERN, weblog.LENIENT_PATTERN):
+        got = {r[0]: tuple(r)[1:] for r in rows.select("value", *weblog.parse_fields("value", pattern)).collect()}
+        for v in lines:
+            hit = re.search(pattern, v)
+            assert got[v] == (hit.groups() if hit else (None,) * 9), v
+        assert got[None] == (None,) * 9

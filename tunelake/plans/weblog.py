@@ -31,11 +31,19 @@ def _value(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Separates the extracted fields. No field can hold it: only the time may hold spaces, and it holds no bars.
+_SEPARATOR = " |"
+
+
 def parse_fields(value: Column | str = "value", pattern: str = STRICT_PATTERN) -> list[Column]:
-    """The nine fields of each line, all NULL when the line does not match."""
-    v = _value(value)
-    hit = v.rlike(pattern)
-    return [F.when(hit, F.regexp_extract(v, pattern, i + 1)).alias(name) for i, name in enumerate(FIELDS)]
+    """The nine fields of each line, all NULL when the line does not match.
+
+    One replacement rewrites the line as its fields, so each line is searched once. A line without a
+    match is rewritten as nine empty fields; a match always has a host."""
+    groups = _SEPARATOR.join(f"${i + 1}" for i in range(len(FIELDS)))
+    line = F.regexp_replace(_value(value), f"(?s)^(?:.*?{pattern}.*|.*)", groups)
+    parts = F.split(line, r" \|", len(FIELDS))
+    return [F.when(parts[0] != "", parts[i]).alias(name) for i, name in enumerate(FIELDS)]
 
 
 def log_time_utc(date_time: Column | str) -> Column:
@@ -98,10 +106,9 @@ WEBLOG_TYPED_SQL = f"WITH {_PARSED_SQL.strip()}\nSELECT * FROM typed"
 
 def weblog_parse_map(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every access line with a map of its nine named fields, or NULL when it does not parse."""
-    lines = read_table(spark, tables_dir, ACCESS)
-    v = F.col("value")
-    parts = [x for i, name in enumerate(FIELDS) for x in (F.lit(name), F.regexp_extract(v, STRICT_PATTERN, i + 1))]
-    return lines.select("value", F.when(v.rlike(STRICT_PATTERN), F.create_map(*parts)).alias("parsed"))
+    lines = read_table(spark, tables_dir, ACCESS).select("value", *parse_fields("value"))
+    fields = F.create_map(*[x for name in FIELDS for x in (F.lit(name), F.col(name))])
+    return lines.select("value", F.when(F.col("host").isNotNull(), fields).alias("parsed"))
 
 
 WEBLOG_PARSE_MAP_SQL = f"""WITH {_PARSED_SQL.strip()}
