@@ -185,38 +185,67 @@ def store_plain(tables: Tables, location: str) -> dict[str, DataFrame]:
     return out
 
 
-def store_distributed(tables: Tables, location: str, database: str, buckets: int) -> dict[str, DataFrame]:
+# About 400 MB of line orders a bucket.
+ROWS_PER_BUCKET = 10_000_000
+# The largest table, as text, that is sent whole to every executor.
+REPLICATED_BYTES = 64 * 2**20
+
+# Part key and sort column of the tables placed by part; sort column of the replicated ones.
+PLACED = {"lineorder": ("lo_partkey", "lo_orderdate"), "part": ("p_partkey", "p_partkey")}
+REPLICATED = {"supplier": "s_suppkey", "customer": "c_custkey", "dwdate": "d_datekey"}
+
+
+def bucket_count(lines: DataFrame) -> int:
+    """Buckets for a line order table: one for every :data:`ROWS_PER_BUCKET` rows, and enough to use
+    every core."""
+    return max(lines.sparkSession.sparkContext.defaultParallelism, -(-lines.count() // ROWS_PER_BUCKET))
+
+
+def replicated(table: DataFrame, limit: int = REPLICATED_BYTES) -> DataFrame:
+    """The table, broadcast in joins if its text takes at most ``limit`` bytes; a larger one is left
+    to adaptive execution."""
+    size = table.agg(F.sum(F.octet_length(F.to_csv(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(table) if size <= limit else table
+
+
+def store_distributed(tables: Tables, location: str, database: str, buckets: int | None = None) -> dict[str, DataFrame]:
     """Write the distributed layout as catalog tables under ``location``.
 
     Line orders and parts are hash-bucketed by part key into the same number of buckets, so a
     join on part key reads matching buckets side by side with no shuffle; line orders are
     sorted by order date within each bucket so date filters skip row groups. The dimensions
-    are stored plainly and broadcast when read (a replicated layout).
+    are sorted by key and broadcast when read, as long as they are small (a replicated layout).
     """
     spark = next(iter(tables.values())).sparkSession
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}/distributed'")
-    placed = {
-        "lineorder": ("lo_partkey", "lo_orderdate"),
-        "part": ("p_partkey", "p_partkey"),
-    }
+    buckets = buckets or bucket_count(tables["lineorder"])
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}/catalog'")
     out = {}
     for name, df in tables.items():
-        writer = df.write.mode("overwrite").format("parquet").option("path", f"{location}/distributed/{name}")
-        if name in placed:
-            key, sort = placed[name]
-            writer = writer.bucketBy(buckets, key).sortBy(sort)
-        writer.saveAsTable(f"{database}.{name}")
-        out[name] = spark.table(f"{database}.{name}")
+        if name in PLACED:
+            key, sort = PLACED[name]
+            # Dealt out by bucket first, so each bucket is one file and not one for every task.
+            writer = df.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(sort)
+        else:
+            writer = df.sort(REPLICATED[name]).write
+        path = f"{location}/distributed/{name}"
+        writer.mode("overwrite").format("parquet").option("path", path).saveAsTable(f"{database}.{name}")
+        stored = spark.table(f"{database}.{name}")
+        out[name] = replicated(stored) if name in REPLICATED else stored
     return out
 
 
+def _forget(spark: SparkSession, database: str) -> None:
+    """Drop the catalog entries of one run. The files stay, so DataFrames over them still work."""
+    spark.sql(f"DROP DATABASE {database} CASCADE")
+
+
 def colocated_daily_revenue(distributed: Tables) -> DataFrame:
     """Daily discount revenue over the distributed layout: a merge join on part key pairs the
     buckets of the two tables directly, so neither table is shuffled or broadcast for it."""
     return daily_revenue(distributed, join_hint="merge")
 
 
-def star_join_colocated(spark: SparkSession, tables_dir: str, buckets: int = 8) -> DataFrame:
+def star_join_colocated(spark: SparkSession, tables_dir: str, buckets: int | None = None) -> DataFrame:
     """Store line orders and parts bucketed by part key, then sum discount revenue per date."""
     from tunelake.runtime import new_work_dir
 
@@ -226,7 +255,9 @@ def star_join_colocated(spark: SparkSession, tables_dir: str, buckets: int = 8)
     distributed = store_distributed(
         {"lineorder": source["lineorder"], "part": source["part"]}, location, database, buckets
     )
-    return colocated_daily_revenue(distributed)
+    result = colocated_daily_revenue(distributed)
+    _forget(spark, database)
+    return result
 
 
 STAR_JOIN_COLOCATED_SQL = SSB_DAILY_REVENUE_SQL
@@ -260,7 +291,7 @@ def layout_gain_df(plain: Tables, distributed: Tables, runs: int = 3) -> DataFra
     return df.withColumn("gain_pct", gain)
 
 
-def layout_gain(spark: SparkSession, tables_dir: str, buckets: int = 8) -> DataFrame:
+def layout_gain(spark: SparkSession, tables_dir: str, buckets: int | None = None) -> DataFrame:
     """Compare the four queries' run times on the plain and distributed layouts."""
     from tunelake.runtime import new_work_dir
 
@@ -269,13 +300,17 @@ def layout_gain(spark: SparkSession, tables_dir: str, buckets: int = 8) -> DataF
     source = read_tables(spark, tables_dir)
     plain = store_plain(source, location)
     distributed = store_distributed(source, location, database, buckets)
-    return layout_gain_df(plain, distributed)
+    result = layout_gain_df(plain, distributed)
+    _forget(spark, database)
+    return result
 
 
 # --- bulk load from delimited text --------------------------------------------------------------
 
 
-def load_layouts(spark: SparkSession, sources: Mapping[str, str], location: str, database: str, buckets: int = 8) -> DataFrame:
+def load_layouts(
+    spark: SparkSession, sources: Mapping[str, str], location: str, database: str, buckets: int | None = None
+) -> DataFrame:
     """Load the five tables from pipe-delimited (gzip) text with their declared types, store
     them in the plain and the distributed layout, and report rows loaded per table and layout."""
     from tunelake.schemas import SSB
