@@ -235,9 +235,9 @@ SELECT DISTINCT user_id, firstName AS first_name, lastName AS last_name, gender,
 """
 
 
-def time_rows(start_times: DataFrame, convention: str) -> DataFrame:
-    """Calendar parts of a ``start_time`` column."""
-    return start_times.select("start_time", *calendar_parts("start_time", convention))
+def time_rows(start_times: DataFrame, convention: str, *extra: str) -> DataFrame:
+    """Calendar parts of a ``start_time`` column, with any ``extra`` columns kept."""
+    return start_times.select("start_time", *calendar_parts("start_time", convention), *extra)
 
 
 def dim_time_distinct_df(log: DataFrame) -> DataFrame:
