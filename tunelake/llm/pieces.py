@@ -196,7 +196,8 @@ def with_text(tokens: DataFrame, model: PieceModel, ids: str, name: str) -> Data
 
     @F.arrow_udf("string")
     def decode(batch: pa.Array) -> pa.Array:
-        return pa.array([None if x.as_py() is None else get_model().whole.decode(x.as_py()) for x in batch], pa.string())
+        # Going through numpy, since Arrow turns numbers into Python's one by one.
+        return pa.array([get_model().whole.decode(x.values.to_numpy().tolist()) if x.is_valid else None for x in batch], pa.string())
 
     return tokens.withColumn(name, decode(tokens[ids]))
 
