@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from tunelake.llm.automata import SuffixAutomaton
-from tunelake.llm.repeats import Windows, kept_parts, merged, with_repeats
+from tunelake.llm.repeats import Windows, kept_parts, lists, merged, with_repeats
 from tunelake.sources.tables import read_table
 
 WINDOW_WORDS = 13
@@ -46,9 +46,7 @@ def with_repeated_words(docs: DataFrame, window_words: int = WINDOW_WORDS) -> Da
         earlier, own = SuffixAutomaton(), set()
         for batch in batches:
             rows, starts = [], []
-            for anchor, doc, row, start, stretch in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if doc is None:
-                    continue
+            for anchor, doc, row, start, stretch in zip(*lists(batch.filter(batch["doc_id"].is_valid())), strict=True):
                 if anchor != shard:
                     earlier, own = SuffixAutomaton(), set()
                 elif doc != holder:

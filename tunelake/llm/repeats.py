@@ -152,6 +152,12 @@ def with_repeats(
     return numbered.join(covered, "row", "left").select("doc.*", "repeated")
 
 
+def lists(batch: pa.RecordBatch) -> list[list]:
+    """The columns of a batch without nulls as lists. Arrow's own way turns each number into an object
+    of its own first, which takes many times as long."""
+    return [c.to_numpy(zero_copy_only=False).tolist() for c in batch.columns]
+
+
 def merged(repeated: list[dict] | None) -> list[tuple[int, int]]:
     """Stretches joined where they touch or overlap."""
     out: list[tuple[int, int]] = []
