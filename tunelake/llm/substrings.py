@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunelake.llm.repeats import Windows, kept_parts, merged, with_repeats
+from tunelake.llm.repeats import Windows, kept_parts, lists, merged, with_repeats
 from tunelake.sources.tables import read_table
 
 MATCH_BYTES = 200
@@ -97,7 +97,7 @@ def with_repeated_bytes(docs: DataFrame, match_bytes: int = MATCH_BYTES) -> Data
 
         size, current = 0, None
         for batch in batches:
-            for anchor, _, row, start, stretch in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            for anchor, row, start, stretch in zip(*lists(batch.select(["anchor", "row", "start", "payload"])), strict=True):
                 if anchor != current and size > INDEX_BYTES:
                     yield flush()
                     size = 0
