@@ -5,9 +5,9 @@ The queries take a mapping of the five tables (``lineorder``, ``part``, ``suppli
 distributed layout, where line orders and parts are bucketed by part key and the small
 dimensions are broadcast to every task.
 
-Only ``dwdate`` is broadcast by hint: it is a fixed calendar (one row per day of 1992-1998).
-The other dimensions grow with the data, so the choice is left to the optimizer and to
-adaptive execution, which broadcasts a side once its filtered size is known to be small.
+``dwdate`` is always broadcast by hint: it is a fixed calendar (one row per day of 1992-1998).
+The other dimensions grow with the data. The distributed layout broadcasts them after a check of
+their size; otherwise the choice is left to the optimizer and to adaptive execution.
 """
 
 from __future__ import annotations
