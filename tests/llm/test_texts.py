@@ -10,7 +10,7 @@ from collections import Counter
 import pytest
 import xxhash
 
-from tunelake.llm import leaks, mixing, passages, pieces, simhash, substrings
+from tunelake.llm import leaks, mixing, passages, pieces, repeats, simhash, substrings
 from tunelake.llm.automata import SuffixAutomaton
 from tunelake.llm.components import connected_components
 
@@ -131,6 +131,45 @@ def test_repeated_substrings_match_brute_force(docs):
     assert got == want
 
 
+def crowded_rows():
+    """Made-up texts that share one line with different text around it; some share more of it."""
+    rng = random.Random(11)
+    say = lambda n: " ".join(f"{rng.randrange(10**6):06}" for _ in range(n))
+    line = " ".join(f"common{i}" for i in range(12))
+    around = [(say(10), say(10)) for _ in range(repeats.GROUP_ROWS * 3 // 2)]
+    around[50:90] = [(around[i][0], say(10)) for i in range(40)]
+    around[100:120] = [around[0]] * 20
+    return [(i, f"{a} {line} {b}") for i, (a, b) in enumerate(around)]
+
+
+def bounded(with_repeats):
+    """``with_repeats``, but comparing fails for a group that is larger than promised."""
+
+    def checked(docs, windows, repeated, payloads, compare, *more):
+        most = repeats.GROUP_ROWS
+
+        def watched(batches):
+            rows = Counter()
+            for batch in batches:
+                rows.update(batch["anchor"].to_pylist())
+                assert max(rows.values(), default=0) <= most
+                yield batch
+
+        return with_repeats(docs, windows, repeated, payloads, lambda batches: compare(watched(batches)), *more)
+
+    return checked
+
+
+def test_substrings_around_a_common_line(spark, monkeypatch):
+    monkeypatch.setattr(substrings, "with_repeats", bounded(substrings.with_repeats))
+    rows = crowded_rows()
+    seen = Counter(t[i : i + 120] for _, t in rows for i in range(len(t) - 119))
+    want = {d: {j for i in range(len(t) - 119) if seen[t[i : i + 120]] > 1 for j in range(i, i + 120)} for d, t in rows}
+    found = substrings.with_repeated_bytes(spark.createDataFrame(rows, "doc_id bigint, text string"), 120).collect()
+    assert {r.doc_id: {j for a, b in substrings.merged(r.repeated) for j in range(a, b)} for r in found} == want
+    assert 60 <= sum(map(bool, want.values())) < len(rows) / 10
+
+
 def test_suffix_order_matches_sorting():
     import numpy as np
 

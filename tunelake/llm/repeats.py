@@ -9,12 +9,17 @@ repeated window. They are noted in a filter of fixed size. It may let others pas
 but never changes a result.
 
 Windows with such anchors are then grouped by anchor and compared exactly within each group.
+
+Text that is common everywhere, with different text around it, would make one group of much of a
+corpus. Windows with such a crowded anchor are told apart by a cryptographic digest of each whole
+window instead. Those are only counted, which Spark spreads over tasks however often one occurs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +32,8 @@ from tunelake.llm.scratch import saved
 FILTER_BITS = 27
 #: The filter looks at this many leading bits of an anchor, so no more are counted.
 KEY_BITS = 32
+#: Most stretches that are compared as one group, which a task holds in memory.
+GROUP_ROWS = 10_000
 
 
 def joined_hashes(hashes: np.ndarray, distance: int) -> np.ndarray:
@@ -83,8 +90,11 @@ def filter_places(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return (keys >> np.uint32(KEY_BITS - FILTER_BITS)).astype(np.int64), mixed.astype(np.int64)
 
 
-def repeated_anchors(docs: DataFrame, windows: Windows, repeats: Column) -> np.ndarray:
-    """The filter of anchors for which ``repeats``, an aggregate over their ``doc_id``, is true."""
+def repeated_anchors(docs: DataFrame, windows: Windows, repeats: Column) -> tuple[np.ndarray, np.ndarray]:
+    """The filter of anchors for which ``repeats``, an aggregate over their ``doc_id``, is true.
+
+    Also returns the sorted keys of those with over ``GROUP_ROWS`` stretches, of which there are few.
+    """
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -95,17 +105,22 @@ def repeated_anchors(docs: DataFrame, windows: Windows, repeats: Column) -> np.n
 
     kinds = dict(docs.dtypes)
     found = docs.select("doc_id", "text").mapInArrow(anchors, f"key int, doc_id {kinds['doc_id']}")
-    repeated = found.groupBy("key").agg(repeats.alias("repeats")).where("repeats")
+    repeated = found.groupBy("key").agg(repeats.alias("repeats"), (F.count("*") > GROUP_ROWS).alias("crowded")).where("repeats")
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            both = np.concatenate(filter_places(batch["key"].to_numpy().view(np.uint32)))
+            keys = batch["key"].to_numpy().view(np.uint32)
+            both = np.concatenate(filter_places(keys))
             yield pa.RecordBatch.from_pydict({"word": both >> 6, "bit": np.left_shift(np.int64(1), both & 63)})
+            # Crowded keys come along as negative numbers.
+            crowded = -1 - keys[batch["crowded"].to_numpy(zero_copy_only=False)].astype(np.int64)
+            yield pa.RecordBatch.from_pydict({"word": crowded, "bit": np.zeros_like(crowded)})
 
-    words = repeated.select("key").mapInArrow(places, "word bigint, bit bigint").groupBy("word").agg(F.bit_or("bit").alias("bits"))
+    words = repeated.select("key", "crowded").mapInArrow(places, "word bigint, bit bigint").groupBy("word").agg(F.bit_or("bit").alias("bits"))
     table, out = words.toArrow(), np.zeros(1 << FILTER_BITS - 6, np.int64)
-    out[table["word"].to_numpy()] = table["bits"].to_numpy()
-    return out
+    word, found_bits = table["word"].to_numpy(), table["bits"].to_numpy()
+    out[word[word >= 0]] = found_bits[word >= 0]
+    return out, np.sort(-1 - word[word < 0]).astype(np.uint32)
 
 
 def passes(bits: np.ndarray, anchors: np.ndarray) -> np.ndarray:
@@ -113,12 +128,18 @@ def passes(bits: np.ndarray, anchors: np.ndarray) -> np.ndarray:
     return (bits[one >> 6] >> (one & 63) & bits[two >> 6] >> (two & 63) & 1).astype(bool)
 
 
+def are_crowded(crowded: np.ndarray, anchors: np.ndarray) -> np.ndarray:
+    keys = filter_keys(anchors)
+    return np.searchsorted(crowded, keys, "right") > np.searchsorted(crowded, keys)
+
+
 def with_repeats(
     docs: DataFrame,
     windows: Windows,
     repeats: Column,
     payloads: Callable[[bytes, np.ndarray, list[int], list[int]], list[bytes]],
     compare: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    again: Column | None = None,
 ) -> DataFrame:
     """``docs`` with ``repeated``: starts and ends, in units, of stretches covered by repeated windows.
 
@@ -126,8 +147,13 @@ def with_repeats(
     gets ``anchor, doc_id, row, start, payload`` ordered by anchor and doc_id, each anchor in one
     task, and returns ``row, start, end`` of runs of repeated window starts. Stretches may touch or
     overlap and are in order of their starts; texts without any have null.
+
+    ``again`` says the same of one window, from its ``doc_id``, the number of its ``copies`` and the
+    ``first`` doc_id among them. With it, no anchor brings ``compare`` over ``GROUP_ROWS`` rows.
     """
-    get_bits = shared(docs.sparkSession, repeated_anchors(docs, windows, repeats))
+    bits, crowded = repeated_anchors(docs, windows, repeats)
+    crowded = crowded if again is not None else crowded[:0]
+    get_anchors = shared(docs.sparkSession, (bits, crowded))
 
     packed = F.struct(*(docs[c] for c in docs.columns)).alias("doc")
     numbered = saved(docs.select(packed, F.monotonically_increasing_id().alias("row")), "repeats-documents")
@@ -138,15 +164,33 @@ def with_repeats(
                 text = text.as_py() or b""
                 units = windows.units(text)
                 anchors, first, end = windows.anchored(units)
-                kept = passes(get_bits(), anchors)
+                bits, crowded = get_anchors()
+                kept = passes(bits, anchors) & ~are_crowded(crowded, anchors)
                 if kept.any():
                     packs = payloads(text, units, first[kept].tolist(), end[kept].tolist())
                     columns = [pa.array(anchors[kept].view(np.int64)), pa.repeat(doc, len(packs)), pa.repeat(row, len(packs)), pa.array(first[kept]), pa.array(packs, pa.binary())]
                     yield pa.RecordBatch.from_arrays(columns, ["anchor", "doc_id", "row", "start", "payload"])
 
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc, row, text in zip(batch["doc_id"], batch["row"], batch["text"].cast(pa.binary()), strict=True):
+                text = text.as_py() or b""
+                units = windows.units(text)
+                anchors, first, end = windows.anchored(units)
+                starts = np.flatnonzero(np.repeat(are_crowded(get_anchors()[1], anchors), end - first))
+                if len(starts):
+                    found = [blake2b(w, digest_size=16).digest() for w in payloads(text, units, starts.tolist(), (starts + 1).tolist())]
+                    columns = [pa.array(found, pa.binary()), pa.repeat(doc, len(found)), pa.repeat(row, len(found)), pa.array(starts)]
+                    yield pa.RecordBatch.from_arrays(columns, ["digest", "doc_id", "row", "start"])
+
     kind = dict(docs.dtypes)["doc_id"]
     sent = numbered.select("doc.doc_id", "row", "doc.text").mapInArrow(runs, f"anchor bigint, doc_id {kind}, row bigint, start bigint, payload binary")
     met = sent.repartition("anchor").sortWithinPartitions("anchor", "doc_id").mapInArrow(compare, "row bigint, start bigint, end bigint")
+    if len(crowded):
+        single = numbered.select("doc.doc_id", "row", "doc.text").mapInArrow(digests, f"digest binary, doc_id {kind}, row bigint, start bigint")
+        single = saved(single, "repeats-windows")
+        counted = single.groupBy("digest").agg(F.count("*").alias("copies"), F.min("doc_id").alias("first")).where("copies > 1")
+        met = met.union(single.join(counted, "digest").where(again).select("row", "start", F.col("start") + 1))
     covered = met.select("row", F.struct("start", (F.col("end") + (windows.length - 1)).alias("end")).alias("s"))
     covered = covered.groupBy("row").agg(F.array_sort(F.collect_list("s")).alias("repeated"))
     return numbered.join(covered, "row", "left").select("doc.*", "repeated")

@@ -21,7 +21,8 @@ from tunelake.sources.tables import read_table
 
 MATCH_BYTES = 200
 ANCHOR_BYTES = 32
-#: Stretches are indexed together up to about this size; those of one anchor are never parted.
+#: Stretches are indexed together up to about this size. Those of one anchor are never parted, but
+#: there are only so many of them.
 INDEX_BYTES = 1 << 22
 
 
@@ -81,6 +82,11 @@ def with_repeated_bytes(docs: DataFrame, match_bytes: int = MATCH_BYTES) -> Data
         # By content: anchor, row and start of the first such stretch, and whether it came again.
         held: dict[bytes, tuple[int, int, int, bool]] = {}
 
+        def results() -> pa.RecordBatch:
+            columns = np.array(found, np.int64).reshape(-1, 3).T
+            found.clear()
+            return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["row", "start", "end"])
+
         def flush() -> pa.RecordBatch:
             anchors, counts = np.unique([h[0] for h in held.values()], return_counts=True)
             shared = set(anchors[counts > 1].tolist())
@@ -91,9 +97,7 @@ def with_repeated_bytes(docs: DataFrame, match_bytes: int = MATCH_BYTES) -> Data
                     runs = np.split(starts, np.flatnonzero(np.diff(starts) != 1) + 1)
                     found.extend((row, start + int(r[0]), start + int(r[-1]) + 1) for r in runs)
             held.clear()
-            columns = np.array(found, np.int64).reshape(-1, 3).T
-            found.clear()
-            return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["row", "start", "end"])
+            return results()
 
         size, current = 0, None
         for batch in batches:
@@ -111,10 +115,11 @@ def with_repeated_bytes(docs: DataFrame, match_bytes: int = MATCH_BYTES) -> Data
                 else:
                     held[stretch] = anchor, row, start, False
                     size += len(stretch)
+            yield results()
         yield flush()
 
     windows = Windows(byte_hashes, match_bytes, min(ANCHOR_BYTES, match_bytes))
-    return with_repeats(docs, windows, F.count("*") > 1, payloads, compare)
+    return with_repeats(docs, windows, F.count("*") > 1, payloads, compare, F.col("copies") > 1)
 
 
 def document_substrings(spark: SparkSession, tables_dir: str) -> DataFrame:
