@@ -170,6 +170,18 @@ def test_substrings_around_a_common_line(spark, monkeypatch):
     assert 60 <= sum(map(bool, want.values())) < len(rows) / 10
 
 
+def test_passages_around_a_common_line(spark, monkeypatch):
+    monkeypatch.setattr(passages, "with_repeats", bounded(passages.with_repeats))
+    rows, first, want = crowded_rows(), {}, {}
+    for doc_id, text in rows:
+        words = text.split()
+        starts = [i for i in range(len(words) - 12) if first.setdefault(tuple(words[i : i + 13]), doc_id) < doc_id]
+        want[doc_id] = {j for i in starts for j in range(i, i + 13)}
+    found = passages.with_repeated_words(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {r.doc_id: {j for a, b in passages.merged(r.repeated) for j in range(a, b)} for r in found} == want
+    assert 50 <= sum(map(bool, want.values())) < len(rows) / 10
+
+
 def test_suffix_order_matches_sorting():
     import numpy as np
 

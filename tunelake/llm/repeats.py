@@ -139,7 +139,7 @@ def with_repeats(
     repeats: Column,
     payloads: Callable[[bytes, np.ndarray, list[int], list[int]], list[bytes]],
     compare: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
-    again: Column | None = None,
+    again: Column,
 ) -> DataFrame:
     """``docs`` with ``repeated``: starts and ends, in units, of stretches covered by repeated windows.
 
@@ -149,10 +149,9 @@ def with_repeats(
     overlap and are in order of their starts; texts without any have null.
 
     ``again`` says the same of one window, from its ``doc_id``, the number of its ``copies`` and the
-    ``first`` doc_id among them. With it, no anchor brings ``compare`` over ``GROUP_ROWS`` rows.
+    ``first`` doc_id among them. It decides on windows of crowded anchors, so no anchor brings ``compare`` over ``GROUP_ROWS`` rows.
     """
     bits, crowded = repeated_anchors(docs, windows, repeats)
-    crowded = crowded if again is not None else crowded[:0]
     get_anchors = shared(docs.sparkSession, (bits, crowded))
 
     packed = F.struct(*(docs[c] for c in docs.columns)).alias("doc")
