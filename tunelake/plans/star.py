@@ -17,7 +17,7 @@ matches at most the rows its policy allows, and no join compares a play against
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunelake.functions import approx_distinct, as_int, calendar_parts, epoch_millis_utc, epoch_seconds_utc, hash_key
@@ -261,8 +261,8 @@ FROM t
 # --- song matching ------------------------------------------------------------------------------
 
 
-def play_rows(log: DataFrame, seconds: bool) -> DataFrame:
-    """Plays by numeric users, with the fact's typed columns and the logged song fields."""
+def play_rows(log: DataFrame, seconds: bool, *extra: Column | str) -> DataFrame:
+    """Plays by numeric users, with the fact's typed columns, the logged song fields and ``extra``."""
     start = epoch_seconds_utc("ts") if seconds else epoch_millis_utc("ts")
     return user_plays(log).select(
         start.alias("start_time"),
@@ -278,6 +278,7 @@ def play_rows(log: DataFrame, seconds: bool) -> DataFrame:
         "ts",
         "sessionId",
         "itemInSession",
+        *extra,
     )
 
 
@@ -425,6 +426,7 @@ def top_songs_df(log: DataFrame, catalog: DataFrame, k: int = 10) -> DataFrame:
         head.join(songs.select("song_id", "title", "artist_id"), "song_id")
         .join(artists.select("artist_id", F.col("name").alias("artist_name")), "artist_id")
         .select("song_id", "title", "artist_name", "plays", "rank")
+        .orderBy("rank")
     )
 
 

@@ -47,3 +47,11 @@ def read_if_there(spark: SparkSession, path: str, schema: T.StructType | None =
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return None
+
+
+def stored_once(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written to a new shared work folder and read back, so that several uses of it share
+    one computation. The folder may go once all of them have run."""
+    path = new_work_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

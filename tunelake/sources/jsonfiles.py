@@ -39,23 +39,25 @@ def relative_path(root: str) -> Column:
     ).otherwise(unknown.cast("string"))
 
 
-def _json_reader(spark: SparkSession, schema: T.StructType):
-    return (
-        spark.read.schema(schema)
-        .option("recursiveFileLookup", True)
-        .option("pathGlobFilter", "*.json")
-    )
+def _json_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The lines of every ``*.json`` file below ``root`` as ``value``."""
+    return spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "*.json").text(root)
 
 
-def read_song_catalog(spark: SparkSession, root: str, ordered: bool = False) -> DataFrame:
-    """One row per record of every ``*.json`` file below ``root``, typed as declared; with
-    ``ordered``, also each record's arrival order within its file."""
-    from tunelake.operators.ordering import with_table_order
+def read_catalog_permissive(spark: SparkSession, root: str, ordered: bool = False) -> DataFrame:
+    """One row per line of every catalog file below ``root``, typed as declared, with the line as
+    ``corrupt_record`` if it is malformed; with ``ordered``, also its arrival order."""
+    from tunelake.operators.ordering import TABLE_ORDER, with_table_order
 
-    df = _json_reader(spark, SONG_RECORD).option("mode", "PERMISSIVE").json(root)
+    lines = _json_lines(spark, root)
     if ordered:
-        df = with_table_order(df)
-    return df.withColumn("source_file", relative_path(root))
+        lines = with_table_order(lines)
+    return parse_json_lines(lines.withColumn("source_file", relative_path(root)), SONG_RECORD, *([TABLE_ORDER] if ordered else []))
+
+
+def read_song_catalog(spark: SparkSession, root: str, ordered: bool = False) -> DataFrame:
+    """The well-formed records of :func:`read_catalog_permissive`."""
+    return split_rejects(read_catalog_permissive(spark, root, ordered))[0]
 
 
 def read_log_permissive(spark: SparkSession, root: str) -> DataFrame:
@@ -65,18 +67,23 @@ def read_log_permissive(spark: SparkSession, root: str) -> DataFrame:
     a value of the wrong type, are not dropped and do not fail the job: their fields are NULL and
     ``corrupt_record`` holds the raw line, so they can be routed to a rejects table. Lines are read
     as text and parsed whole, so which lines are bad does not depend on the columns a query reads."""
-    lines = spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "*.json").text(root)
-    return parse_log_lines(lines.withColumn("source_file", relative_path(root)))
+    return parse_log_lines(_json_lines(spark, root).withColumn("source_file", relative_path(root)))
 
 
 def parse_log_lines(lines: DataFrame) -> DataFrame:
     """Log rows from text lines in ``value``, with their ``source_file`` and ``corrupt_record``."""
-    schema = T.StructType([*LOG_EVENT.fields, T.StructField(CORRUPT, T.StringType(), True)])
+    return parse_json_lines(lines, LOG_EVENT)
+
+
+def parse_json_lines(lines: DataFrame, record: T.StructType, *kept: str) -> DataFrame:
+    """Rows of the type ``record`` from text lines in ``value``, with their ``source_file``, the
+    columns ``kept`` and ``corrupt_record``. Blank lines are no rows."""
+    schema = T.StructType([*record.fields, T.StructField(CORRUPT, T.StringType(), True)])
     options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
-    parsed = lines.where(F.trim("value") != "").withColumn("_event", F.from_json("value", schema, options))
-    bad = F.col("_event").isNull() | F.col(f"_event.{CORRUPT}").isNotNull()
-    fields = [F.when(~bad, F.col(f"_event.{f.name}")).alias(f.name) for f in LOG_EVENT.fields]
-    return parsed.select(*fields, "source_file", F.when(bad, F.col("value")).alias(CORRUPT))
+    parsed = lines.where(F.trim("value") != "").withColumn("_record", F.from_json("value", schema, options))
+    bad = F.col("_record").isNull() | F.col(f"_record.{CORRUPT}").isNotNull()
+    fields = [F.when(~bad, F.col(f"_record.{f.name}")).alias(f.name) for f in record.fields]
+    return parsed.select(*fields, *kept, "source_file", F.when(bad, F.col("value")).alias(CORRUPT))
 
 
 def split_rejects(scanned: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -128,11 +135,20 @@ def conform(raw: DataFrame, target: T.StructType) -> tuple[DataFrame, DataFrame]
     return typed.drop("_failed"), report
 
 
+def _with_malformed(report: DataFrame, rejects: DataFrame) -> DataFrame:
+    """A conversion report that also lists malformed lines, under the column ``corrupt_record``."""
+    lines = rejects.groupBy(F.col(CORRUPT).alias("value")).agg(F.count(F.lit(1)).alias("rows"))
+    return report.unionByName(lines.withColumn("column", F.lit(CORRUPT)))
+
+
 def conformed_events(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     """The log files below ``root``, fields bound by name and coerced to the staging table's types,
-    and a report of the values that could not be converted."""
-    raw = _json_reader(spark, _as_text(STAGING_EVENTS)).json(root).withColumn("source_file", relative_path(root))
-    return conform(raw, STAGING_EVENTS)
+    and a report of malformed lines and of values that could not be converted."""
+    fields = [f for f in _as_text(STAGING_EVENTS).fields if f.name != "source_file"]
+    lines = _json_lines(spark, root).withColumn("source_file", relative_path(root))
+    good, rejects = split_rejects(parse_json_lines(lines, T.StructType(fields)))
+    typed, report = conform(good, STAGING_EVENTS)
+    return typed, _with_malformed(report, rejects)
 
 
 def stage_events(spark: SparkSession, root: str, staging_path: str, report_path: str) -> DataFrame:
@@ -163,17 +179,16 @@ def conformed_by_paths(
     spark: SparkSession, root: str, paths: Sequence[str], target: T.StructType
 ) -> tuple[DataFrame, DataFrame]:
     """Records where the n-th JSON path feeds the n-th column, coerced to ``target``'s types, and a
-    report of failures. Each line of each ``*.json`` file below ``root`` is one record."""
+    report of failures. Each line of each ``*.json`` file below ``root`` is one record; lines that
+    are not JSON objects are only reported."""
     if len(paths) != len(target.fields):
         raise ValueError(f"{len(paths)} paths for {len(target.fields)} columns")
-    lines = (
-        spark.read.option("recursiveFileLookup", True)
-        .option("pathGlobFilter", "*.json")
-        .text(root)
-        .where(F.trim("value") != "")
-    )
-    raw = lines.select(*[F.get_json_object("value", p).alias(f.name) for p, f in zip(paths, target.fields)])
-    return conform(raw, target)
+    lines = _json_lines(spark, root).where(F.trim("value") != "")
+    parsed = lines.select("value", F.try_parse_json("value").alias("record"))
+    is_object = F.coalesce(F.schema_of_variant("record").startswith("OBJECT"), F.lit(False))
+    raw = parsed.where(is_object).select(*[F.try_variant_get("record", p, "string").alias(f.name) for p, f in zip(paths, target.fields)])
+    typed, report = conform(raw, target)
+    return typed, _with_malformed(report, parsed.where(~is_object).select(F.col("value").alias(CORRUPT)))
 
 
 def stage_by_paths(
