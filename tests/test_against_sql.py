@@ -3,10 +3,10 @@ returns for that SQL, on the 0.01 scale tables."""
 
 import pytest
 
-from tests.oracle import compare
-from tunelake.plans import activity, listening, loads, sessions, ssb, star, text, weblog
+from tests.oracle import compare, data_dir
+from tunelake.plans import activity, companions, erasure, gaps, history, listening, loads, sessions, ssb, star, text, weblog
 
-MODULES = [activity, listening, star, loads, sessions, ssb, weblog, text]
+MODULES = [activity, companions, erasure, gaps, history, listening, star, loads, sessions, ssb, weblog, text]
 CASES = [
     (mod, name[:-4].lower())
     for mod in MODULES
@@ -24,3 +24,10 @@ def test_query_matches_sql(spark, sf001, mod, query):
 def test_merged_tables_equal_one_shot_loads(spark, sf001):
     assert compare(loads.insert_ignore_songs(spark, sf001), star.DIM_SONGS_FIRST_SQL, sf001) == []
     assert compare(loads.partitioned_write_readback(spark, sf001), star.DIM_SONGS_FIRST_SQL, sf001) == []
+
+
+def test_long_sessions_are_paired_in_blocks(spark, monkeypatch):
+    """With blocks this small, every session is cut into several."""
+    monkeypatch.setattr(companions, "BLOCK_SONGS", 3)
+    tables = data_dir("odd")
+    assert compare(companions.songs_played_together(spark, tables), companions.SONGS_PLAYED_TOGETHER_SQL, tables) == []

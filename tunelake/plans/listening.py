@@ -94,3 +94,44 @@ SELECT song, artist, day, count(*) AS listeners, count(*) FILTER (WHERE back) AS
        count(*) FILTER (WHERE back) / count(*) AS retention
 FROM r GROUP BY song, artist, day
 """
+
+# --- cohorts ---------------------------------------------------------------------------------
+
+
+def cohorts(log: DataFrame) -> DataFrame:
+    """Users by the week of their first play, with how many of them played in it and each later week.
+
+    Every cohort has a row for every week up to the last one with a play, also without listeners."""
+    day = utc_date("ts")
+    monday = F.date_sub(day, F.weekday(day)).alias("week")
+    weeks = plays(log).where("userId <> '' AND ts IS NOT NULL").select("userId", monday).distinct()
+    firsts = weeks.groupBy("userId").agg(F.min("week").alias("cohort_week"))
+    later = (F.date_diff("week", "cohort_week") / 7).cast("int").alias("weeks_later")
+    active = weeks.join(firsts, "userId").groupBy("cohort_week", later).agg(F.count("*").alias("active"))
+
+    sizes = firsts.groupBy("cohort_week").agg(F.count("*").alias("users"))
+    last = weeks.agg(F.max("week")).scalar()
+    until = (F.date_diff(last, F.col("cohort_week")) / 7).cast("int")
+    grid = sizes.select("cohort_week", "users", F.explode(F.sequence(F.lit(0), until)).alias("weeks_later"))
+    return grid.join(active, ["cohort_week", "weeks_later"], "left").select(
+        "cohort_week", "weeks_later", "users", F.coalesce("active", F.lit(0)).alias("active"), (F.coalesce("active", F.lit(0)) / F.col("users")).alias("share")
+    )
+
+
+def listener_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many of the users who began in a week still listen in each later week."""
+    return cohorts(read_table(spark, tables_dir, LOG))
+
+
+LISTENER_COHORTS_SQL = """
+WITH w AS (SELECT DISTINCT userId, CAST(date_trunc('week', epoch_ms(ts)) AS DATE) AS week
+           FROM log_events WHERE page = 'NextSong' AND userId <> ''),
+f AS (SELECT userId, min(week) AS cohort FROM w GROUP BY 1),
+s AS (SELECT cohort, count(*) AS users FROM f GROUP BY 1),
+g AS (SELECT cohort, users, unnest(range(0, (last - cohort) // 7 + 1)) AS n
+      FROM s, (SELECT max(week) AS last FROM w))
+SELECT g.cohort AS cohort_week, CAST(g.n AS INTEGER) AS weeks_later, g.users, count(w.userId) AS active,
+       count(w.userId) / g.users AS share
+FROM g LEFT JOIN (w JOIN f USING (userId)) ON f.cohort = g.cohort AND w.week = g.cohort + CAST(7 * g.n AS INTEGER)
+GROUP BY g.cohort, g.n, g.users
+"""
