@@ -149,7 +149,7 @@ def confirmed(pairs: DataFrame, texts: DataFrame, shingle_words: int, similarity
                 out.append(100 * common >= percent * (len(a) + len(b) - common))
             yield pa.array(out, pa.bool_())
 
-    sides = [texts.select(F.col("row").alias(x), F.col("text").alias(f"{x}_text")) for x in "ab"]
+    sides = [texts.select(F.col("node").alias(x), F.col("text").alias(f"{x}_text")) for x in "ab"]
     return pairs.join(sides[0], "a").join(sides[1], "b").where(similar("a_text", "b_text")).select("a", "b")
 
 
@@ -165,14 +165,14 @@ def unsettled(keyed: DataFrame, roots: DataFrame) -> DataFrame:
 
 
 def with_long_signature(texts: DataFrame, shingle_words: int) -> DataFrame:
-    """``node, n_shingles, bits`` of ``texts(row, text)``, with the bits of ``MANY_MINIMA`` minima."""
+    """``node, n_shingles, keys, bits`` of ``texts``, with the bits of ``MANY_MINIMA`` minima."""
 
     @F.arrow_udf("array<bigint>")
     def sign(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield pa.array([packed_bits(minima(shingle_set(t.as_py(), shingle_words), MANY_MINIMA)) for t in batch.cast(pa.binary())], pa.list_(pa.int64()))
 
-    return texts.select(F.col("row").alias("node"), "n_shingles", sign("text").alias("bits"))
+    return texts.select("node", "n_shingles", "keys", sign("text").alias("bits"))
 
 
 def likely_in_blocks(members: DataFrame, nodes: DataFrame, similarity: float, closest: bool) -> DataFrame:
@@ -180,8 +180,8 @@ def likely_in_blocks(members: DataFrame, nodes: DataFrame, similarity: float, cl
 
     A key's documents are cut into blocks: those that ``rest`` leaves out, which need not be compared
     with each other, and the rest. Every two blocks that may hold a new pair meet once, so no task
-    has to hold more than two. With ``closest`` only the most similar of a document's partners in two
-    blocks is returned.
+    has to hold more than two. A pair that shares several keys is returned for the first one only. With
+    ``closest`` only the most similar of a document's partners in two blocks is returned.
     """
     sizes = members.groupBy("key").agg(F.count_if(~F.col("rest")).alias("n_settled"), F.count_if("rest").alias("n_rest"))
     small = F.col("n_settled") + F.col("n_rest") <= BLOCK
@@ -193,13 +193,13 @@ def likely_in_blocks(members: DataFrame, nodes: DataFrame, similarity: float, cl
     spread = F.xxhash64("node")
     in_rest = F.col("first") + F.pmod(spread, F.col("blocks") - F.col("first"))
     place = F.when(F.col("rest") | (F.col("first") == 0), in_rest).otherwise(F.pmod(spread, F.col("first")))
-    placed = members.join(sizes, "key").withColumn("block", place.cast("int")).join(nodes.select("node", "bits", "n_shingles"), "node")
+    placed = members.join(sizes, "key").withColumn("block", place.cast("int")).join(nodes.select("node", "bits", "keys", "n_shingles"), "node")
     met = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).where(F.greatest("block", "other") >= F.col("first"))
     cells = met.groupBy("key", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j")).agg(
-        F.collect_list(F.struct("node", "root", "n_shingles", "bits", "block")).alias("members")
+        F.collect_list(F.struct("node", "root", "n_shingles", "bits", "keys", "block")).alias("members")
     )
 
-    def pairs_of(i: int, j: int, rows: pa.StructArray) -> np.ndarray:
+    def pairs_of(key: int, i: int, j: int, rows: pa.StructArray) -> np.ndarray:
         node, root, size, block = (rows.field(c).to_numpy() for c in ("node", "root", "n_shingles", "block"))
         bits = rows.field("bits").flatten().to_numpy().view(np.uint64).reshape(len(node), -1)
         count = bits.shape[1] * 64 // KEPT_BITS
@@ -221,12 +221,12 @@ def likely_in_blocks(members: DataFrame, nodes: DataFrame, similarity: float, cl
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i, j, cell in zip(batch["i"].to_pylist(), batch["j"].to_pylist(), batch["members"], strict=True):
-                pairs = np.sort(pairs_of(i, j, cell.values), axis=0)
+            for key, i, j, cell in zip(*(batch[c].to_pylist() for c in ("key", "i", "j")), batch["members"], strict=True):
+                pairs = np.sort(pairs_of(key, i, j, cell.values), axis=0)
                 if pairs.size:
                     yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
 
-    return cells.select("i", "j", "members").mapInArrow(compare, "a bigint, b bigint").distinct()
+    return cells.select("key", "i", "j", "members").mapInArrow(compare, "a bigint, b bigint").distinct()
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similarity: float = SIMILARITY) -> DataFrame:
@@ -248,16 +248,20 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similar
     pivots = keyed.groupBy("key").agg(F.min("node").alias("a"), F.max("node").alias("last")).where("a < last").select("key", "a")
     shared = saved(keyed.join(pivots, "key"), "minhash-keys")
 
+    # Only these texts are compared later; all others stay where they are.
+    texts = full.withColumnRenamed("row", "node").join(shared.select("node").distinct(), "node", "left_semi")
+    texts = saved(texts.select("node", "text", "n_shingles", "keys"), "minhash-texts")
+
     to_pivots = likely(shared.where("a < node").select("a", F.col("node").alias("b")).distinct(), nodes, similarity)
-    links = saved(confirmed(to_pivots, signed, shingle_words, similarity), "minhash-links")
+    links = saved(confirmed(to_pivots, texts, shingle_words, similarity), "minhash-links")
     roots = connected_components(links)
     for closest in (True, False):  # the first joins most groups, so that few pairs are left for the second
         members = saved(unsettled(shared.select("key", "node"), roots), "minhash-unsettled")
         if not closest:
-            texts = signed.join(members.select(F.col("node").alias("row")).distinct(), "row", "left_semi")
-            nodes = saved(with_long_signature(texts, shingle_words), "minhash-nodes")
+            open_texts = texts.join(members.select("node").distinct(), "node", "left_semi")
+            nodes = saved(with_long_signature(open_texts, shingle_words), "minhash-nodes")
         rest = likely_in_blocks(members, nodes, similarity, closest)
-        more = saved(confirmed(rest, signed, shingle_words, similarity), "minhash-links")
+        more = saved(confirmed(rest, texts, shingle_words, similarity), "minhash-links")
         if not more.isEmpty():
             links = links.union(more)
             roots = connected_components(links)
