@@ -217,6 +217,11 @@ def likely_in_blocks(members: DataFrame, nodes: DataFrame, similarity: float, cl
         if closest and len(x):
             x = np.unique(x)
             y = np.where(good[x], equal[x], -1).argmax(axis=1)
+        elif len(x):
+            keys = rows.field("keys").flatten().to_numpy().reshape(len(node), -1)
+            one, two = keys[left[x]], keys[right[y]]
+            here = one[np.arange(len(x)), (one == two).argmax(axis=1)] == key
+            x, y = x[here], y[here]
         return np.stack([node[left[x]], node[right[y]]])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
