@@ -19,8 +19,10 @@ ACCESS = "access_lines"
 
 # The nine fields of a Common Log Format line, in pattern-group order.
 FIELDS = ["host", "clientid", "userid", "date_time", "method", "endpoint", "protocol", "status", "content_size"]
-STRICT_PATTERN = r'(\S+) (\S+) (\S+) \[([\w:/\-\s]+)\] "(\w+) (\S+) (\S+)" (\d+) (\d+)'
-LENIENT_PATTERN = r'(\S+) (\S+) (\S+) \[([\w:/\-+\s]+)\] "(\w+) (\S+) ?(\S*)" (\d+) (\d+|-)'
+# A match can only begin where a word does, and a group before a space takes its whole word (++). So
+# the search never tries parts of words, which would take time with the square of a line's length.
+STRICT_PATTERN = r'(?<!\S)(\S++) (\S++) (\S++) \[([\w:/\-\s]+)\] "(\w++) (\S++) (\S+)" (\d+) (\d+)'
+LENIENT_PATTERN = r'(?<!\S)(\S++) (\S++) (\S++) \[([\w:/+\-\s]+)\] "(\w++) (\S+)(?: (\S+))?" (\d+) (\d+|-)'
 
 # English month abbreviations, as the log's date format writes them.
 MONTHS = ["JAN", "FEB", "MAR", "APR", "MAY", "JUN", "JUL", "AUG", "SEP", "OCT", "NOV", "DEC"]

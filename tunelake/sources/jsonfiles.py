@@ -93,6 +93,40 @@ def split_rejects(scanned: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, rejects
 
 
+POST = T.StructType(
+    [
+        T.StructField("kind", T.StringType()),
+        T.StructField(
+            "data",
+            T.StructType(
+                [
+                    T.StructField("id", T.StringType()),
+                    T.StructField("title", T.StringType()),
+                    T.StructField("author", T.StringType()),
+                    T.StructField("created_utc", T.LongType()),
+                    T.StructField("score", T.LongType()),
+                    T.StructField("num_comments", T.LongType()),
+                ]
+            ),
+        ),
+    ]
+)
+
+
+def read_posts(spark: SparkSession, root: str) -> DataFrame:
+    """Forum posts from every ``*.json`` file below ``root``, their nested fields as columns.
+
+    A field missing from a line is NULL, and fields that are not declared are dropped. Lines that are
+    not JSON, or hold a value of the wrong type, are left out."""
+    lines = _json_lines(spark, root).withColumn("source_file", relative_path(root))
+    return split_rejects(parse_json_lines(lines, POST))[0].select("kind", "data.*")
+
+
+SCAN_POSTS_NESTED_SQL = """
+SELECT kind, data.id, data.title, data.author, data.created_utc, data.score, data.num_comments FROM posts
+"""
+
+
 # --- staging: load as text, then conform to the table's types ------------------------------------
 
 
