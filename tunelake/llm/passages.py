@@ -37,7 +37,7 @@ def word_hashes(text: bytes) -> np.ndarray:
 def with_repeated_words(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
     """``docs`` with ``repeated``: stretches of words that a document with a smaller id has too."""
 
-    def payloads(text: bytes, units: np.ndarray, first: list[int], end: list[int]) -> list[bytes]:
+    def payloads(text: bytes, first: list[int], end: list[int]) -> list[bytes]:
         words = text.split()
         return [b" ".join(words[a : b + window_words - 1]) for a, b in zip(first, end, strict=True)]
 

@@ -10,16 +10,16 @@ but never changes a result.
 
 Windows with such anchors are then grouped by anchor and compared exactly within each group.
 
-Text that is common everywhere, with different text around it, would make one group of much of a
-corpus. Windows with such a crowded anchor are told apart by a cryptographic digest of each whole
-window instead. Those are only counted, which Spark spreads over tasks however often one occurs.
+Text that is common everywhere would make one group of much of a corpus. Stretches with such a crowded
+anchor are first counted by their whole text, which settles exact copies however many there are. The
+rest are cut into shorter runs of windows, which share more text than the anchor and so fall into
+smaller groups by it. Groups that are still too large are cut again, at last into single windows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +34,8 @@ FILTER_BITS = 27
 KEY_BITS = 32
 #: Most stretches that are compared as one group, which a task holds in memory.
 GROUP_ROWS = 10_000
+#: Into how many runs the windows of a larger group are cut at a time.
+CUTS = 4
 
 
 def joined_hashes(hashes: np.ndarray, distance: int) -> np.ndarray:
@@ -71,14 +73,30 @@ class Windows:
     length: int
     anchor_length: int
 
-    def anchored(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Runs of window starts that share an anchor: anchor hashes, first starts, ends (exclusive)."""
+    @property
+    def places(self) -> int:
+        """How many places an anchor can have in a window."""
+        return self.length - self.anchor_length + 1
+
+    def anchored(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Runs of window starts that share an anchor: its hashes and places, first starts, ends (exclusive)."""
         if len(units) < self.length:
-            return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+            none = np.zeros(0, np.int64)
+            return none.astype(np.uint64), none, none, none
         hashes = stretch_hashes(units, self.anchor_length)
-        places = sliding_places(hashes, self.length - self.anchor_length + 1)
+        places = sliding_places(hashes, self.places)
         first = np.concatenate([[0], np.flatnonzero(np.diff(places)) + 1])
-        return hashes[places[first]], first, np.append(first[1:], len(places))
+        return hashes[places[first]], places[first], first, np.append(first[1:], len(places))
+
+    def cut(self, place: int, first: int, end: int, width: int) -> Iterator[tuple[int, int, int, int]]:
+        """Cut a run of windows by how far before its anchor they start, ``width`` distances to a part.
+
+        Equal windows always come into equal parts. Gives each part's first start and end, and the same
+        for the text that all windows at the part's distances share, as a run that covers just that.
+        """
+        for part in range((place - end + 1) // width, (place - first) // width + 1):
+            near, far = part * width, min((part + 1) * width, self.places) - 1
+            yield max(first, place - far), min(end, place - near + 1), place - near, place - far + 1
 
 
 def filter_keys(anchors: np.ndarray) -> np.ndarray:
@@ -90,11 +108,9 @@ def filter_places(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return (keys >> np.uint32(KEY_BITS - FILTER_BITS)).astype(np.int64), mixed.astype(np.int64)
 
 
-def repeated_anchors(docs: DataFrame, windows: Windows, repeats: Column) -> tuple[np.ndarray, np.ndarray]:
-    """The filter of anchors for which ``repeats``, an aggregate over their ``doc_id``, is true.
-
-    Also returns the sorted keys of those with over ``GROUP_ROWS`` stretches, of which there are few.
-    """
+def repeated_anchors(docs: DataFrame, windows: Windows, repeats: Column) -> np.ndarray:
+    """Two filters of anchors: those for which ``repeats``, an aggregate over their ``doc_id``, is true,
+    and those of them that have over ``GROUP_ROWS`` stretches."""
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -106,21 +122,19 @@ def repeated_anchors(docs: DataFrame, windows: Windows, repeats: Column) -> tupl
     kinds = dict(docs.dtypes)
     found = docs.select("doc_id", "text").mapInArrow(anchors, f"key int, doc_id {kinds['doc_id']}")
     repeated = found.groupBy("key").agg(repeats.alias("repeats"), (F.count("*") > GROUP_ROWS).alias("crowded")).where("repeats")
+    filter_words = 1 << FILTER_BITS - 6
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = batch["key"].to_numpy().view(np.uint32)
-            both = np.concatenate(filter_places(keys))
-            yield pa.RecordBatch.from_pydict({"word": both >> 6, "bit": np.left_shift(np.int64(1), both & 63)})
-            # Crowded keys come along as negative numbers.
-            crowded = -1 - keys[batch["crowded"].to_numpy(zero_copy_only=False)].astype(np.int64)
-            yield pa.RecordBatch.from_pydict({"word": crowded, "bit": np.zeros_like(crowded)})
+            keys, crowded = batch["key"].to_numpy().view(np.uint32), batch["crowded"].to_numpy(zero_copy_only=False)
+            for offset, chosen in ((0, keys), (filter_words, keys[crowded])):
+                both = np.concatenate(filter_places(chosen))
+                yield pa.RecordBatch.from_pydict({"word": (both >> 6) + offset, "bit": np.left_shift(np.int64(1), both & 63)})
 
     words = repeated.select("key", "crowded").mapInArrow(places, "word bigint, bit bigint").groupBy("word").agg(F.bit_or("bit").alias("bits"))
-    table, out = words.toArrow(), np.zeros(1 << FILTER_BITS - 6, np.int64)
-    word, found_bits = table["word"].to_numpy(), table["bits"].to_numpy()
-    out[word[word >= 0]] = found_bits[word >= 0]
-    return out, np.sort(-1 - word[word < 0]).astype(np.uint32)
+    table, out = words.toArrow(), np.zeros(2 * filter_words, np.int64)
+    out[table["word"].to_numpy()] = table["bits"].to_numpy()
+    return out.reshape(2, -1)
 
 
 def passes(bits: np.ndarray, anchors: np.ndarray) -> np.ndarray:
@@ -128,68 +142,96 @@ def passes(bits: np.ndarray, anchors: np.ndarray) -> np.ndarray:
     return (bits[one >> 6] >> (one & 63) & bits[two >> 6] >> (two & 63) & 1).astype(bool)
 
 
-def are_crowded(crowded: np.ndarray, anchors: np.ndarray) -> np.ndarray:
-    keys = filter_keys(anchors)
-    return np.searchsorted(crowded, keys, "right") > np.searchsorted(crowded, keys)
-
-
 def with_repeats(
     docs: DataFrame,
     windows: Windows,
     repeats: Column,
-    payloads: Callable[[bytes, np.ndarray, list[int], list[int]], list[bytes]],
+    payloads: Callable[[bytes, list[int], list[int]], list[bytes]],
     compare: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
     again: Column,
 ) -> DataFrame:
     """``docs`` with ``repeated``: starts and ends, in units, of stretches covered by repeated windows.
 
-    ``payloads`` packs runs of windows (text, unit hashes, first starts, ends) for ``compare``, which
-    gets ``anchor, doc_id, row, start, payload`` ordered by anchor and doc_id, each anchor in one
-    task, and returns ``row, start, end`` of runs of repeated window starts. Stretches may touch or
-    overlap and are in order of their starts; texts without any have null.
+    ``payloads`` packs runs of windows (text, first starts, ends) for ``compare``, which gets
+    ``anchor, doc_id, row, start, payload`` ordered by anchor and doc_id, each anchor in one task and
+    with at most ``GROUP_ROWS`` rows, and returns ``row, start, end`` of runs of repeated window
+    starts. Stretches may touch or overlap and are in order of their starts; texts without any have
+    null. A column of ``docs`` that is named ``repeated`` gives way to the result.
 
-    ``again`` says the same of one window, from its ``doc_id``, the number of its ``copies`` and the
-    ``first`` doc_id among them. It decides on windows of crowded anchors, so no anchor brings ``compare`` over ``GROUP_ROWS`` rows.
+    ``again`` says of a whole stretch that its windows are repeated, from its ``doc_id``, the number of
+    its ``copies`` and the ``first`` doc_id among them.
     """
-    bits, crowded = repeated_anchors(docs, windows, repeats)
-    get_anchors = shared(docs.sparkSession, (bits, crowded))
+    filters = repeated_anchors(docs, windows, repeats)
+    get_filters = shared(docs.sparkSession, filters)
 
+    docs = docs.drop("repeated")
     packed = F.struct(*(docs[c] for c in docs.columns)).alias("doc")
     numbered = saved(docs.select(packed, F.monotonically_increasing_id().alias("row")), "repeats-documents")
+    texts = numbered.select("doc.doc_id", "row", "doc.text")
+    kind = dict(docs.dtypes)["doc_id"]
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for doc, row, text in zip(batch["doc_id"], batch["row"], batch["text"].cast(pa.binary()), strict=True):
                 text = text.as_py() or b""
-                units = windows.units(text)
-                anchors, first, end = windows.anchored(units)
-                bits, crowded = get_anchors()
-                kept = passes(bits, anchors) & ~are_crowded(crowded, anchors)
+                anchors, _, first, end = windows.anchored(windows.units(text))
+                repeated, crowded = get_filters()
+                kept = passes(repeated, anchors) & ~passes(crowded, anchors)
                 if kept.any():
-                    packs = payloads(text, units, first[kept].tolist(), end[kept].tolist())
+                    packs = payloads(text, first[kept].tolist(), end[kept].tolist())
                     columns = [pa.array(anchors[kept].view(np.int64)), pa.repeat(doc, len(packs)), pa.repeat(row, len(packs)), pa.array(first[kept]), pa.array(packs, pa.binary())]
                     yield pa.RecordBatch.from_arrays(columns, ["anchor", "doc_id", "row", "start", "payload"])
 
-    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def parts(text: bytes, found: list[tuple[int, int, int]], width: int, doc: pa.Scalar, row: pa.Scalar, offset: int) -> pa.RecordBatch:
+        cuts = [(place, *part) for place, first, end in found for part in windows.cut(place, first, end, width)]
+        place, first, end, common_first, common_end = map(list, zip(*cuts, strict=True))
+        return pa.RecordBatch.from_pydict({
+            "doc_id": pa.repeat(doc, len(cuts)), "row": pa.repeat(row, len(cuts)),
+            "place": np.array(place) + offset, "start": np.array(first) + offset, "end": np.array(end) + offset,
+            "common": pa.array(payloads(text, common_first, common_end), pa.binary()), "payload": pa.array(payloads(text, first, end), pa.binary()),
+        })
+
+    def crowded_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for doc, row, text in zip(batch["doc_id"], batch["row"], batch["text"].cast(pa.binary()), strict=True):
                 text = text.as_py() or b""
-                units = windows.units(text)
-                anchors, first, end = windows.anchored(units)
-                starts = np.flatnonzero(np.repeat(are_crowded(get_anchors()[1], anchors), end - first))
-                if len(starts):
-                    found = [blake2b(w, digest_size=16).digest() for w in payloads(text, units, starts.tolist(), (starts + 1).tolist())]
-                    columns = [pa.array(found, pa.binary()), pa.repeat(doc, len(found)), pa.repeat(row, len(found)), pa.array(starts)]
-                    yield pa.RecordBatch.from_arrays(columns, ["digest", "doc_id", "row", "start"])
-
-    kind = dict(docs.dtypes)["doc_id"]
-    sent = numbered.select("doc.doc_id", "row", "doc.text").mapInArrow(runs, f"anchor bigint, doc_id {kind}, row bigint, start bigint, payload binary")
-    met = sent.repartition("anchor").sortWithinPartitions("anchor", "doc_id").mapInArrow(compare, "row bigint, start bigint, end bigint")
-    if len(crowded):
-        single = numbered.select("doc.doc_id", "row", "doc.text").mapInArrow(digests, f"digest binary, doc_id {kind}, row bigint, start bigint")
-        single = saved(single, "repeats-windows")
-        counted = single.groupBy("digest").agg(F.count("*").alias("copies"), F.min("doc_id").alias("first")).where("copies > 1")
-        met = met.union(single.join(counted, "digest").where(again).select("row", "start", F.col("start") + 1))
+                anchors, *found = windows.anchored(windows.units(text))
+                kept = passes(get_filters()[1], anchors)
+                if kept.any():
+                    yield parts(text, list(zip(*(f[kept].tolist() for f in found), strict=True)), windows.places, doc, row, 0)
+
+    def cut_runs(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for doc, row, place, start, end, text in zip(*(batch[c] for c in ("doc_id", "row", "place", "start", "end", "payload")), strict=True):
+                    at = start.as_py()
+                    yield parts(text.as_py(), [(place.as_py() - at, 0, end.as_py() - at)], width, doc, row, at)
+
+        return cut
+
+    groups = texts.mapInArrow(runs, f"anchor bigint, doc_id {kind}, row bigint, start bigint, payload binary")
+    part = f"doc_id {kind}, row bigint, place bigint, start bigint, end bigint, common binary, payload binary"
+    settled, width = [], windows.places
+    crowd = texts.mapInArrow(crowded_runs, part) if filters[1].any() else None
+    while crowd is not None:
+        crowd = saved(crowd.withColumns({"anchor": F.xxhash64("common"), "content": F.sha2("payload", 256)}).drop("common"), "repeats-crowded")
+        if crowd.isEmpty():
+            break
+        counted = crowd.groupBy("content").agg(F.count("*").alias("copies"), F.min("doc_id").alias("first"), F.min(F.struct("row", "start")).alias("lead"))
+        rated = crowd.join(counted, "content").withColumn("again", F.coalesce(again, F.lit(False)))
+        settled.append(rated.where("again").select("row", "start", "end"))
+        if width == 1:
+            break
+        # One of the settled copies stays, for others to be compared with.
+        rest = rated.where(~F.col("again") | (F.struct("row", "start") == F.col("lead")))
+        rest = rest.join(rest.groupBy("anchor").agg(F.count("*").alias("stretches")).where("stretches > 1"), "anchor")
+        groups = groups.union(rest.where(F.col("stretches") <= GROUP_ROWS).select(groups.columns))
+        width = -(-width // CUTS)
+        crowd = rest.where(F.col("stretches") > GROUP_ROWS).select("doc_id", "row", "place", "start", "end", "payload").mapInArrow(cut_runs(width), part)
+
+    met = groups.repartition("anchor").sortWithinPartitions("anchor", "doc_id").mapInArrow(compare, "row bigint, start bigint, end bigint")
+    for more in settled:
+        met = met.union(more)
     covered = met.select("row", F.struct("start", (F.col("end") + (windows.length - 1)).alias("end")).alias("s"))
     covered = covered.groupBy("row").agg(F.array_sort(F.collect_list("s")).alias("repeated"))
     return numbered.join(covered, "row", "left").select("doc.*", "repeated")

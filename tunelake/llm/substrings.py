@@ -37,20 +37,30 @@ def byte_hashes(text: bytes) -> np.ndarray:
 def suffix_order(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """The suffixes of ``data`` ordered by their first ``length`` bytes, and which equal the one before.
 
-    Suffixes shorter than ``length`` count as followed by zero bytes.
+    Each round doubles the bytes that count and sorts only suffixes that were equal so far.
     """
-    ranks, covered = data.astype(np.int64), 1
+    covered, size = min(length, 7), len(data)
+    padded = np.concatenate([data, np.zeros(covered, np.uint8)]).astype(np.int64)
+    keys = np.zeros(size, np.int64)
+    for i in range(covered):
+        keys = keys << 8 | padded[i : i + size]
+    order, slots = np.argsort(keys), np.arange(size)
+    keys, same = keys[order], np.zeros(size, bool)
+    # A suffix's rank is the first slot of its equals, counted from 1; 0 stands for the end of the data.
+    ranks = np.zeros(size + length, np.int64)
     while True:
-        step = min(covered, length - covered)
-        ahead = np.zeros_like(ranks)
-        ahead[: len(ranks) - step] = ranks[step:]
-        keys = ranks * (int(ranks.max(initial=0)) + 1) + ahead
-        covered += step
-        order = np.argsort(keys)
-        same = np.concatenate([[False], np.diff(keys[order]) == 0])[: len(order)]
+        same[slots[1:]] = keys[1:] == keys[:-1]
+        first = ~same[slots]
+        ranks[order[slots]] = slots[first][np.cumsum(first) - 1] + 1
         if covered == length:
             return order, same
-        ranks[order] = np.cumsum(~same)
+        step = min(covered, length - covered)
+        slots = np.flatnonzero(same | np.append(same[1:], False))
+        tied = order[slots]
+        keys = ranks[tied] * (size + 1) + ranks[tied + step]
+        sorting = np.argsort(keys)
+        order[slots], keys = tied[sorting], keys[sorting]
+        covered += step
 
 
 def repeated_starts(stretches: list[bytes], length: int) -> list[np.ndarray]:
@@ -74,7 +84,7 @@ def with_repeated_bytes(docs: DataFrame, match_bytes: int = MATCH_BYTES) -> Data
     text or another; matches do not cross texts.
     """
 
-    def payloads(text: bytes, units: np.ndarray, first: list[int], end: list[int]) -> list[bytes]:
+    def payloads(text: bytes, first: list[int], end: list[int]) -> list[bytes]:
         return [text[a : b + match_bytes - 1] for a, b in zip(first, end, strict=True)]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
