@@ -2,6 +2,7 @@
 
 import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -58,7 +59,12 @@ def test_language_of_held_out_and_mixed_texts(labelled, spark):
     assert found.select(F.avg((F.col("found.lang") == F.col("lang")).cast("int"))).first()[0] > 0.97
     odd = language.with_language(docs.where("doc_id BETWEEN 900 AND 902"), field, "found").select("found.*").collect()
     assert {tuple(r) for r in odd} == {("und", 0.0)}
+    signs = language.with_language(spark.createDataFrame([("½ ²",), ("Ⅷ 12",)], "text string"), field, "found")
+    assert {tuple(r) for r in signs.select("found.*").collect()} == {("und", 0.0)}
     rng = random.Random(8)
+    # A text without spaces is one word, and its middle counts.
+    joined = [text_in(rng, "aa", 3) + text_in(rng, "bb", 60) + text_in(rng, "aa", 3)]
+    assert field.profiles([joined[0].replace(" ", "")])[0][1] > 0.9
     profile = field.profiles([text_in(rng, "aa", 30) + " " + text_in(rng, "bb", 10)])[0]
     assert profile[0] == pytest.approx(0.75, abs=0.1)
 
@@ -82,8 +88,16 @@ def test_top_k_matches_all_pairs(spark):
     rows = [(i, [rng.randrange(-9, 9) for _ in range(5)]) for i in range(300)]
     rows += [(300, rows[0][1]), (301, [1, 2]), (302, None), (None, [1, 1]), rows[20]]
     found = topk.top_k(spark.createDataFrame(rows, "id bigint, terms array<bigint>"), F.col("id") % 20 == 0, 7).collect()
-    known, want = {i: t for i, t in rows if i is not None and t is not None}, set()
-    for query in (i for i in known if i % 20 == 0):
-        scores = sorted((-sum(a * b for a, b in zip(known[query], t)), i) for i, t in known.items() if i != query)
-        want |= {(query, rank, i, -score) for rank, (score, i) in enumerate(scores[:7], 1)}
-    assert {tuple(r) for r in found} == want and len(found) == len(want)
+    known, want = [(i, t) for i, t in rows if i is not None and t is not None], Counter()
+    for n, (query, terms) in enumerate(known):
+        if query % 20 == 0:
+            scores = sorted((-sum(a * b for a, b in zip(terms, t)), i) for m, (i, t) in enumerate(known) if m != n)
+            want.update((query, rank, i, -score) for rank, (score, i) in enumerate(scores[:7], 1))
+    assert Counter(map(tuple, found)) == want and sum(n for (q, *_), n in want.items() if q == 20) == 14
+
+
+def test_nearest_embeddings_count_in_64ths(spark, tmp_path):
+    rows = [(0, [0.5, -0.01]), (1, [0.99, 0.0]), (2, [0.0, 1.0]), (3, [float("nan"), 1.0]), (4, [None, 1.0]), (5, None), (6, [float("inf"), 1.0])]
+    spark.createDataFrame(rows, "vec_id bigint, embedding array<float>").write.parquet(str(tmp_path / "embeddings.parquet"))
+    found = topk.nearest_embeddings(spark, str(tmp_path)).orderBy("rank").collect()
+    assert [tuple(r) for r in found] == [(0, 1, 1, 32 * 63), (0, 2, 2, -64)]

@@ -105,8 +105,8 @@ def test_repeated_passages_match_brute_force(docs):
         want[doc_id, len(removed)] += 1
     found = passages.with_repeated_words(docs.drop("repeated")).select("doc_id", "repeated").collect()
     assert Counter((r.doc_id, sum(b - a for a, b in passages.merged(r.repeated))) for r in found) == want
-    cut = passages.without_repeated_words(docs.drop("repeated"))
-    assert cut.columns == docs.drop("repeated").columns
+    cut = passages.without_repeated_words(docs)
+    assert cut.columns == docs.columns and cut.where("repeated IS NOT NULL").count() == 0
     left = Counter((r.doc_id, len((r.text or "").encode().split())) for r in cut.collect())
     assert left == Counter((d, len(w) - len(removed_of[d, len(w)])) for d, w in texts if len(w) - len(removed_of[d, len(w)]) or not removed_of[d, len(w)])
 
@@ -196,17 +196,21 @@ def test_leaks_match_exact_containment(spark, docs):
     texts = [t for _, t, *_ in invented_rows() if t and len(t.split()) > 25][:12]
     items = [(i, " ".join(t.split()[3 : 3 + rng.randrange(6, 22)])) for i, t in enumerate(texts)]
     items += [(50, items[0][1] + " with an unrelated tail of words that is long enough"), (51, None), (52, ""), (53, "one"), (None, "one"), items[2]]
+    items += [(60 + n, " ".join(texts[n].split()[5 : 5 + n])) for n in range(1, 5)] + [(70, "rain stone of nowhere")]
     words = lambda t: [w for w in re.split(r"[\W_]+", (t or "").lower()) if w]
     shingles = lambda w: {tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))} if w else set()
     want = set()
     for doc_id, text, *_ in invented_rows():
         for item_id, item in items:
-            own = shingles(words(item))
-            if item_id is not None and own and len(own & shingles(words(text))) / len(own) >= 0.8:
+            wanted, held = words(item), words(text)
+            own = shingles(wanted)
+            inside = any(held[i : i + len(wanted)] == wanted for i in range(len(held)))
+            if item_id is not None and own and (inside or len(own & shingles(held)) / len(own) >= 0.8):
                 want.add((doc_id, item_id))
     table = spark.createDataFrame(items, "item_id bigint, text string")
     found = leaks.leaks(docs, table)
     assert {(r.doc_id, r.item_id) for r in found.collect()} == want and len(want) > 10
+    assert {61, 62, 63, 64} <= {item for _, item in want}
     assert "Python" not in found._jdf.queryExecution().toString() and "Arrow" not in found._jdf.queryExecution().toString()
     leaking = {t for d, t, *_ in invented_rows() if any(d == x for x, _ in want)}
     clean = leaks.without_leaks(docs, table)
@@ -216,12 +220,13 @@ def test_leaks_match_exact_containment(spark, docs):
 
 def test_tokens_of_split_texts_equal_the_library(spark):
     model, rng = pieces.read_model(), random.Random(9)
-    parts = ["a", "the", "ing", "tion", "é", "漢", "🙂", " ", "  ", "\n", "ation"]
-    rows = [(i, "".join(rng.choice(parts[: 6 if i % 2 else 11]) for _ in range(rng.randrange(400)))) for i in range(40)]
+    parts = ["a", "the", "ing", "tion", "é", "漢", "🙂", " ", "  ", "\n", "ation", "▁"]
+    rows = [(i, "".join(rng.choice(parts[: 6 if i % 2 else 12]) for _ in range(rng.randrange(400)))) for i in range(40)]
     rows += [(90, None), (91, ""), (92, " "), (93, "a" * 300), (94, " " * 300)]
     tokens = pieces.with_tokens(spark.createDataFrame(rows, "doc_id bigint, text string"), model, "ids", chunk_chars=40)
     got = {r.doc_id: (r.ids, r.back) for r in pieces.with_text(tokens, model, "ids", "back").collect()}
-    assert got == {i: (None if t is None else model.whole.encode(t), t) for i, t in rows}
+    # The library itself spells the model's sign for a space as a space.
+    assert got == {i: (None if t is None else model.whole.encode(t), t and t.replace("▁", " ")) for i, t in rows}
 
 
 def test_transfer_matrices_combine_in_any_grouping():

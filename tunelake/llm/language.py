@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain, pairwise
 from zlib import crc32
 
 import numpy as np
@@ -27,27 +28,41 @@ WORD = re.compile(r"[^\W\d_]+")
 #: Words and features share weights by hash, so the model has one size for any vocabulary.
 LEXICON_SLOTS = 1 << 16
 FEATURE_SLOTS = 1 << 15
-#: Features of one word; longer words use their first n-grams.
-WORD_FEATURES = 14
 #: Most training documents that the field is fitted on, and the spans of words taken from each.
 TRAINING_DOCUMENTS = 4_000
 SPAN_WORDS, SPANS_PER_DOCUMENT, SPANS_PER_CHAIN = 10, 8, 4
-#: Documents whose words are labelled together.
-DOCUMENTS_AT_ONCE = 2_000
+#: Texts are labelled together up to about this many bytes.
+BYTES_AT_ONCE = 1 << 22
 UNDETERMINED = "und"
 
 
 def words_of(text: str | None) -> list[str]:
-    return WORD.findall((text or "").lower())
+    """Runs of letters, in lower case."""
+    runs = WORD.findall((text or "").lower())
+    if all(map(str.isalpha, runs)):
+        return runs
+    # The pattern also takes number signs such as ½ and Ⅷ.
+    return [w for run in runs for w in "".join(c if c.isalpha() else " " for c in run).split()]
 
 
 def word_features(word: str) -> list[int]:
-    """Feature slots of a word: affixes of up to three letters, then trigrams; slot 0 is empty."""
+    """Feature slots of a word: affixes of up to three letters, and all trigrams."""
     marked = f"^{word}$"
     parts = [f"<{marked[: n + 1]}" for n in (1, 2, 3)] + [f">{marked[-n - 1 :]}" for n in (1, 2, 3)]
-    parts += [marked[i : i + 3] for i in range(min(len(marked) - 2, WORD_FEATURES - len(parts)))]
-    slots = [crc32(p.encode()) % (FEATURE_SLOTS - 1) + 1 for p in parts]
-    return slots + [0] * (WORD_FEATURES - len(slots))
+    parts += [marked[i : i + 3] for i in range(len(marked) - 2)]
+    return [crc32(p.encode()) % FEATURE_SLOTS for p in parts]
+
+
+def joined_features(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The features of all ``words``, one word after the other, and how many each has."""
+    features = [word_features(w) for w in words]
+    counts = np.fromiter(map(len, features), np.int64, len(features))
+    return np.fromiter(chain.from_iterable(features), np.int64, counts.sum()), counts
+
+
+def feature_sums(weights: np.ndarray, slots: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The summed weights of each word's features."""
+    return np.add.reduceat(weights[slots], np.cumsum(counts) - counts)
 
 
 def lexicon(docs: DataFrame, languages: list[str]) -> np.ndarray:
@@ -77,9 +92,8 @@ class LanguageField:
     transitions: np.ndarray
 
     def emissions(self, words: list[str]) -> np.ndarray:
-        slots = np.array([word_features(w) for w in words], np.int64).reshape(-1, WORD_FEATURES)
         known = np.array([crc32(w.encode()) % LEXICON_SLOTS for w in words], np.int64)
-        return self.weights[slots].sum(axis=1) + self.lexicon_weight * self.lexicon[known]
+        return feature_sums(self.weights, *joined_features(words)) + self.lexicon_weight * self.lexicon[known]
 
     def profiles(self, texts: list[str | None]) -> np.ndarray:
         """The mean label probabilities of each text's words; zeros for a text without letters."""
@@ -146,19 +160,18 @@ def fit_field(sample: list[tuple[list[str], str]], languages: list[str], lexicon
     length = SPAN_WORDS * SPANS_PER_CHAIN
     words = [w for i in order[: chains * SPANS_PER_CHAIN] for w in spans[i][0]]
     truth = np.repeat([spans[i][1] for i in order[: chains * SPANS_PER_CHAIN]], SPAN_WORDS).reshape(chains, length)
-    slots = np.array([word_features(w) for w in words], np.int64).reshape(chains, length, WORD_FEATURES)
+    features = [joined_features(words[i : i + length]) for i in range(0, len(words), length)]
     known = lexicon_scores[[crc32(w.encode()) % LEXICON_SLOTS for w in words]].reshape(chains, length, size)
     squares = [np.full((FEATURE_SLOTS, size), 1e-6), 1e-6, np.full((size, size), 1e-6)]
     for _ in range(epochs):
         for rows in np.split(rng.permutation(chains), range(64, chains, 64)):
-            scores = field.weights[slots[rows]].sum(axis=2) + field.lexicon_weight * known[rows]
+            slots, counts = (np.concatenate(x) for x in zip(*(features[r] for r in rows), strict=True))
+            scores = feature_sums(field.weights, slots, counts).reshape(-1, length, size) + field.lexicon_weight * known[rows]
             flat = forward_backward(scores.reshape(-1, size), np.full(len(rows), length), field.transitions)
             error = flat.reshape(len(rows), length, size) - np.eye(size)[truth[rows]]
             gradient = np.zeros((FEATURE_SLOTS, size))
             for label in range(size):
-                repeated = np.repeat(error[..., label].ravel(), WORD_FEATURES)
-                gradient[:, label] = np.bincount(slots[rows].ravel(), repeated, FEATURE_SLOTS)
-            gradient[0] = 0
+                gradient[:, label] = np.bincount(slots, np.repeat(error[..., label].ravel(), counts), FEATURE_SLOTS)
             labels = np.eye(size)[truth[rows]]
             expected = expected_moves(scores, flat.reshape(scores.shape), field.transitions)
             moved = expected - np.einsum("cti,ctj->ij", labels[:, :-1], labels[:, 1:])
@@ -215,8 +228,10 @@ def with_language(docs: DataFrame, field: LanguageField, name: str) -> DataFrame
     @F.arrow_udf("lang string, score double")
     def label(texts: pa.Array) -> pa.Array:
         languages, names, scores = get_field().languages, [], []
-        for start in range(0, len(texts), DOCUMENTS_AT_ONCE):
-            for profile in get_field().profiles(texts[start : start + DOCUMENTS_AT_ONCE].to_pylist()):
+        bytes_before = np.cumsum([len(x.as_buffer() or b"") for x in texts])
+        edges = [0, *(np.flatnonzero(np.diff(bytes_before // BYTES_AT_ONCE)) + 1).tolist(), len(texts)]
+        for start, end in pairwise(edges):
+            for profile in get_field().profiles(texts[start:end].to_pylist()):
                 best = int(profile.argmax()) if len(profile) and profile.any() else None
                 names.append(UNDETERMINED if best is None else languages[best])
                 scores.append(0.0 if best is None else min(1.0, float(profile[best])))

@@ -6,12 +6,14 @@ partition needs: one more than the shingles that a leak at the threshold can lac
 size. So every document that holds the item has at least one hash of the sketch, and looking the
 document's hashes up among the sketches finds it. Candidates are then verified on the shingles' text.
 
+Items of fewer words than a shingle are looked up as a whole, among all runs of as many words.
+
 All of it is built from Spark's own functions.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,17 +32,22 @@ def with_words(texts: DataFrame) -> DataFrame:
     return texts.withColumn("words", F.array_remove(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"), ""))
 
 
-def shingles(of_words: Callable[[Column], Column]) -> Column:
-    """``of_words(start)`` for every shingle start; fewer words than a shingle has make one."""
-    return F.transform(F.sequence(F.lit(1), F.greatest(F.size("words") - (SHINGLE_WORDS - 1), F.lit(1))), of_words)
+def shingles(of_words: Callable[[Column], Column], sizes: Sequence[int]) -> Column:
+    """``of_words`` of every run of each of ``sizes`` words; fewer words than that make one run."""
+
+    def runs(size: int) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size("words") - (size - 1), F.lit(1)))
+        return F.transform(starts, lambda i: of_words(F.slice("words", i, size)))
+
+    return F.concat(*map(runs, sizes))
 
 
-def shingle_hashes() -> Column:
-    return shingles(lambda i: F.xxhash64(F.slice("words", i, SHINGLE_WORDS)))
+def shingle_hashes(sizes: Sequence[int] = (SHINGLE_WORDS,)) -> Column:
+    return shingles(F.xxhash64, sizes)
 
 
-def shingle_texts() -> Column:
-    return F.array_distinct(shingles(lambda i: F.concat_ws(" ", F.slice("words", i, SHINGLE_WORDS))))
+def shingle_texts(sizes: Sequence[int] = (SHINGLE_WORDS,)) -> Column:
+    return F.array_distinct(shingles(lambda words: F.concat_ws(" ", words), sizes))
 
 
 def sketches(items: DataFrame, leak_from: float) -> DataFrame:
@@ -56,18 +63,21 @@ def leaks(docs: DataFrame, items: DataFrame, leak_from: float = LEAK_FROM) -> Da
 
     Takes ``doc_id, text`` and ``item_id, text``. Returns ``doc_id, text_hash, item_id,
     containment``, one row for each text and item, where ``text_hash`` is ``xxhash64(text)``. Texts
-    that are null or hold no word neither leak nor are leaked; items without an id take no part.
+    that are null or hold no word neither leak nor are leaked; items without an id take no part. An
+    item of fewer than ``SHINGLE_WORDS`` words is held by a text in which they follow each other.
     """
     docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     items = items.select("item_id", "text")
     sketch = saved(sketches(items, leak_from), "leaks-sketches")
     if sketch.count() <= BROADCAST_HASHES:
         sketch = F.broadcast(sketch)
-    hashed = with_words(docs).where("size(words) > 0").select("text_hash", F.explode(shingle_hashes()).alias("hash"))
+    short = with_words(items).where(F.size("words").between(1, SHINGLE_WORDS - 1)).select(F.size("words")).distinct()
+    sizes = [SHINGLE_WORDS, *sorted(r[0] for r in short.collect())]
+    hashed = with_words(docs).where("size(words) > 0").select("text_hash", F.explode(shingle_hashes(sizes)).alias("hash"))
     candidates = saved(hashed.join(sketch, "hash").select("text_hash", "item_id").distinct(), "leaks-candidates")
 
     wanted = with_words(items).where("size(words) > 0").select("item_id", shingle_texts().alias("item_shingles")).distinct()
-    suspects = with_words(docs.join(candidates, "text_hash")).select("doc_id", "text_hash", "item_id", shingle_texts().alias("shingles"))
+    suspects = with_words(docs.join(candidates, "text_hash")).select("doc_id", "text_hash", "item_id", shingle_texts(sizes).alias("shingles"))
     share = F.size(F.array_intersect("item_shingles", "shingles")) / F.size("item_shingles")
     verified = suspects.join(wanted, "item_id").withColumn("containment", share)
     return verified.where(F.col("containment") >= leak_from).groupBy("doc_id", "text_hash", "item_id").agg(F.max("containment").alias("containment"))

@@ -73,7 +73,7 @@ def with_repeated_words(docs: DataFrame, window_words: int = WINDOW_WORDS) -> Da
 def without_repeated_words(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
     """``docs`` with repeated passages cut out of ``text``, and ``n_chars`` (if there) set to match.
 
-    Texts without repeats stay as they are. Documents of which no word is left go.
+    Texts without repeats stay as they are, null and empty ones too. Documents of which no word is left go.
     """
 
     @F.arrow_udf("string")
@@ -88,13 +88,15 @@ def without_repeated_words(docs: DataFrame, window_words: int = WINDOW_WORDS) ->
             out.append(text)
         return pa.array(out, pa.binary()).cast(pa.string())
 
-    columns = docs.columns
-    found = with_repeated_words(docs, window_words)
+    columns, own = docs.columns, "own_repeated"
+    while own in columns:
+        own += "_"
+    found = with_repeated_words(docs.withColumnRenamed("repeated", own), window_words)
     found = found.withColumn("text", F.when(F.col("repeated").isNull(), F.col("text")).otherwise(cut("text", "repeated")))
     found = found.where("repeated IS NULL OR text <> ''")
     if "n_chars" in columns:
         found = found.withColumn("n_chars", F.when(F.col("repeated").isNull(), F.col("n_chars")).otherwise(F.length("text")))
-    return found.select(*columns)
+    return found.select(*(F.col(own).alias(c) if c == "repeated" else c for c in columns))
 
 
 def document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

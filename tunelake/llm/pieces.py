@@ -133,8 +133,9 @@ def with_tokens(docs: DataFrame, model: PieceModel, name: str, chunk_chars: int
     """``docs`` with the token ids of ``text`` as the array column ``name``.
 
     The ids equal the library's own for the whole text. A null text has null ids and an empty one
-    has none.
+    has none. A column of that name gives way to the result.
     """
+    docs = docs.drop(name)
     get_model = shared(docs.sparkSession, model.check())
     columns = docs.columns
 
@@ -152,7 +153,7 @@ def with_tokens(docs: DataFrame, model: PieceModel, name: str, chunk_chars: int
         around = get_model().longest
         for batch in batches:
             for row, text in zip(batch["row"].to_pylist(), batch["text"], strict=True):
-                text = " " + text.as_py()
+                text = " " + text.as_py().replace("▁", " ")  # to the model, the two are one
                 edges = chunk_edges(text, chunk_chars)
                 for chunk, (left, right) in enumerate(zip(edges, edges[1:], strict=False)):
                     start = max(0, left - around)

@@ -27,31 +27,34 @@ MATCHES = 20
 
 
 def packed(vectors: DataFrame, width: int, rows: int, name: str) -> DataFrame:
-    """``vectors(id, terms)`` as rows of up to ``rows`` vectors: ``name``, ``ids`` and ``matrix``."""
+    """``vectors(row, id, terms)`` as rows of up to ``rows`` vectors: ``name``, ``ids`` and ``matrix``.
+
+    ``ids`` holds the row and the id of each vector.
+    """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def row(ids: np.ndarray, matrix: np.ndarray) -> pa.RecordBatch:
             return pa.RecordBatch.from_pydict({"ids": [ids.tobytes()], "matrix": [matrix.tobytes()]})
 
-        ids, matrix = np.zeros(0, np.int64), np.zeros((0, width), np.int64)
+        ids, matrix = np.zeros((0, 2), np.int64), np.zeros((0, width), np.int64)
         for batch in batches:
             more = np.zeros((batch.num_rows, width), np.int64)
             lengths = batch["terms"].value_lengths().to_numpy(zero_copy_only=False)
             more[np.arange(width) < lengths[:, None]] = batch["terms"].flatten().to_numpy(zero_copy_only=False)
-            ids, matrix = np.concatenate([ids, batch["id"].to_numpy()]), np.concatenate([matrix, more])
+            ids, matrix = np.concatenate([ids, np.stack([batch["row"], batch["id"]], axis=1)]), np.concatenate([matrix, more])
             while len(ids) >= rows:
                 yield row(ids[:rows], matrix[:rows])
                 ids, matrix = ids[rows:], matrix[rows:]
         if len(ids):
             yield row(ids, matrix)
 
-    return vectors.select("id", "terms").mapInArrow(pack, "ids binary, matrix binary").withColumn(name, F.monotonically_increasing_id())
+    return vectors.select("row", "id", "terms").mapInArrow(pack, "ids binary, matrix binary").withColumn(name, F.monotonically_increasing_id())
 
 
-def search(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+def search(queries: np.ndarray, query_numbers: np.ndarray, rows: np.ndarray, numbers: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Scores and ids of the ``k`` best rows for each query, ties to smaller ids.
 
-    A row with a query's own id is left out. Places without a match have id -1.
+    The row with a query's own number is left out. Also returns which places hold a match.
     """
     largest = float(np.abs(queries).max(initial=0)) * float(np.abs(rows).max(initial=0)) * queries.shape[1]
     kind = np.float64 if largest < 2**53 else np.int64  # whole numbers up to 2^53 are exact as floats
@@ -73,25 +76,24 @@ def search(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, ids: np
             who = np.flatnonzero(open_ & (block == b))
             there = slice(b * BLOCK_ROWS, (b + 1) * BLOCK_ROWS)
             scores = queries[who] @ rows[there].T
-            own = query_ids[who, None] == ids[there]
+            own = query_numbers[who, None] == numbers[there]
             scores[own] = lowest
             scores = np.concatenate([best[who], scores], axis=1)
             found = np.concatenate([best_ids[who], np.where(own, no_id, ids[there])], axis=1)
             top = np.lexsort((found, -scores))[:, :k]
             best[who], best_ids[who] = np.take_along_axis(scores, top, 1), np.take_along_axis(found, top, 1)
-    return best.astype(np.int64), np.where(best_ids == no_id, -1, best_ids)
+    return best.astype(np.int64), best_ids, best > lowest
 
 
 def top_k(vectors: DataFrame, is_query: Column, k: int = MATCHES) -> DataFrame:
     """The ``k`` rows of ``vectors(id, terms)`` with the largest inner product for each query.
 
     ``terms`` are whole numbers; shorter vectors count as padded with zeros. Queries are the rows
-    that satisfy ``is_query``, and each is held against every row but those with its own id. Rows
-    with a null id or null terms take no part; rows that share an id count as one, the largest by
-    its terms. Returns ``query_id, rank, id, score``, ties to the smaller id.
+    that satisfy ``is_query``, and each is held against every row but itself. Rows with a null id or
+    null terms take no part. Rows may share an id: each is a match, and a query, of its own. Returns ``query_id, rank, id, score``, ties to the smaller id.
     """
-    usable = vectors.where("id IS NOT NULL AND terms IS NOT NULL").groupBy("id").agg(F.max("terms").alias("terms"))
-    usable = saved(usable, "topk-vectors")
+    usable = vectors.where("id IS NOT NULL AND terms IS NOT NULL")
+    usable = saved(usable.select(F.monotonically_increasing_id().alias("row"), "id", "terms"), "topk-vectors")
     width = usable.agg(F.max(F.size("terms"))).first()[0] or 1
     # Vectors that peak in the same component are stored together, which keeps the bounds tight.
     near = usable.repartitionByRange(F.array_position("terms", F.array_max("terms")), "id")
@@ -102,16 +104,17 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = MATCHES) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                query_ids, ids = np.frombuffer(row["query_ids"], np.int64), np.frombuffer(row["ids"], np.int64)
+                asking, held = (np.frombuffer(row[c], np.int64).reshape(-1, 2) for c in ("query_ids", "ids"))
                 asked = np.frombuffer(row["queries"], np.int64).reshape(-1, width)
-                scores, found = search(asked, query_ids, np.frombuffer(row["matrix"], np.int64).reshape(-1, width), ids, k)
-                kept = found >= 0
+                matrix = np.frombuffer(row["matrix"], np.int64).reshape(-1, width)
+                scores, found, kept = search(asked, asking[:, 0], matrix, held[:, 0], held[:, 1], k)
+                query, query_id = np.repeat(asking, k, axis=0)[kept.ravel()].T
                 yield pa.RecordBatch.from_pydict(
-                    {"query_id": np.repeat(query_ids, k)[kept.ravel()], "id": found[kept], "score": scores[kept]}
+                    {"query": query, "query_id": query_id, "id": found[kept], "score": scores[kept]}
                 )
 
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
-    matches = work.select("query_ids", "queries", "ids", "matrix").mapInArrow(run, "query_id bigint, id bigint, score bigint")
+    best = Window.partitionBy("query").orderBy(F.desc("score"), "id")
+    matches = work.select("query_ids", "queries", "ids", "matrix").mapInArrow(run, "query bigint, query_id bigint, id bigint, score bigint")
     return matches.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "id", "score")
 
 
