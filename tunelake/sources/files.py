@@ -6,32 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tunelake.sources.jsonfiles import relative_path
+from tunelake.sources.smallfiles import copied_files, lines_of
 
 
 def file_manifest(spark: SparkSession, root: str, glob: str = "*.json") -> DataFrame:
     """One row per file below ``root`` matching ``glob``: relative path, non-blank lines
-    (records, for JSON-lines files) and size in bytes.
-
-    Sizes come from the file listing (file contents are not loaded for them); records from
-    one distributed pass over the lines."""
-    sizes = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", True)
-        .option("pathGlobFilter", glob)
-        .load(root)
-        .select(relative_path(root).alias("path"), F.col("length").alias("bytes"))
-    )
-    records = (
-        spark.read.option("recursiveFileLookup", True)
-        .option("pathGlobFilter", glob)
-        .text(root)
-        .select(relative_path(root).alias("path"), (F.trim("value") != "").alias("_record"))
-        .groupBy("path")
-        .agg(F.count_if("_record").alias("records"))
-    )
-    return sizes.join(records, "path", "left").select(
-        "path", F.coalesce("records", F.lit(0)).alias("records"), "bytes"
+    (records, for JSON-lines files) and size in bytes."""
+    files = copied_files(spark, root, glob)
+    lines = lines_of(files, root).groupBy("source_file").agg(F.count_if(F.trim("value") != "").alias("records"))
+    return files.join(lines, "source_file", "left").select(
+        F.col("source_file").alias("path"), F.coalesce("records", F.lit(0)).alias("records"), "bytes"
     )
 
 
