@@ -4,6 +4,7 @@ import itertools
 import os
 
 import pytest
+from pyspark.sql import types as T
 
 from tests.test_incremental import DAY_MS
 from tunelake.plans import erasure, history
@@ -13,9 +14,8 @@ from tunelake.schemas import LOG_EVENT
 def log_of(spark, *rows):
     """Log rows from ``(userId, ts, level, source_file)``; later values overwrite the defaults."""
     base = {"page": "NextSong", "firstName": "Ann", "gender": "F", "sessionId": 1, "itemInSession": 0, "song": "s"}
-    names = [f.name for f in LOG_EVENT.fields]
     values = [base | {"userId": user, "ts": ts, "level": level, "source_file": file} for user, ts, level, file in rows]
-    schema = LOG_EVENT if "source_file" in names else LOG_EVENT.add("source_file", "string")
+    schema = T.StructType([*LOG_EVENT.fields, T.StructField("source_file", T.StringType())])
     return spark.createDataFrame([tuple(v.get(n) for n in schema.names) for v in values], schema)
 
 

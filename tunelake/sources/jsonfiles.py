@@ -7,38 +7,20 @@ root, and each row carries ``source_file``, its file's path relative to the root
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tunelake.operators.ordering import TABLE_ORDER
 from tunelake.schemas import LOG_EVENT, SONG_RECORD, STAGING_EVENTS, STAGING_SONGS
+from tunelake.sources.paths import relative_path
+from tunelake.sources.smallfiles import copied_files, lines_of
 
 CORRUPT = "corrupt_record"
 
 
-def relative_path(root: str) -> Column:
-    """The scanned file's path relative to ``root``.
-
-    For a root with wildcards, paths are relative to its last folder before the first wildcard. A
-    file elsewhere raises an error, since an empty or wrong path would merge the records of files.
-    """
-    base = re.sub(r"^[A-Za-z][\w+.-]*:(//[^/]*)?(?=/)", "", root)
-    wildcard = re.search(r"[*?\[{]", base)
-    if wildcard:
-        base = base[: base.rfind("/", 0, wildcard.start()) + 1]
-    base = base.rstrip("/")
-    # File paths are URIs: decode their escapes, but keep plus signs as they are.
-    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    start = F.locate(f"{base}/", path)
-    unknown = F.raise_error(F.concat(F.lit(f"not below {root}: "), path))
-    return F.when(start > 0, F.substring(path, start + F.lit(len(base) + 1), F.length(path))).when(
-        path.endswith(base), F.substring_index(path, "/", -1)
-    ).otherwise(unknown.cast("string"))
-
-
 def _json_lines(spark: SparkSession, root: str) -> DataFrame:
     """The lines of every ``*.json`` file below ``root`` as ``value``."""
     return spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "*.json").text(root)
@@ -47,12 +29,8 @@ def _json_lines(spark: SparkSession, root: str) -> DataFrame:
 def read_catalog_permissive(spark: SparkSession, root: str, ordered: bool = False) -> DataFrame:
     """One row per line of every catalog file below ``root``, typed as declared, with the line as
     ``corrupt_record`` if it is malformed; with ``ordered``, also its arrival order."""
-    from tunelake.operators.ordering import TABLE_ORDER, with_table_order
-
-    lines = _json_lines(spark, root)
-    if ordered:
-        lines = with_table_order(lines)
-    return parse_json_lines(lines.withColumn("source_file", relative_path(root)), SONG_RECORD, *([TABLE_ORDER] if ordered else []))
+    lines = lines_of(copied_files(spark, root), root)
+    return parse_json_lines(lines, SONG_RECORD, *([TABLE_ORDER] if ordered else []))
 
 
 def read_song_catalog(spark: SparkSession, root: str, ordered: bool = False) -> DataFrame:
@@ -80,7 +58,9 @@ def parse_json_lines(lines: DataFrame, record: T.StructType, *kept: str) -> Data
     columns ``kept`` and ``corrupt_record``. Blank lines are no rows."""
     schema = T.StructType([*record.fields, T.StructField(CORRUPT, T.StringType(), True)])
     options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
-    parsed = lines.where(F.trim("value") != "").withColumn("_record", F.from_json("value", schema, options))
+    # Exploding a one-item array keeps later filters above the parsing, so each line is parsed once.
+    record_once = F.explode(F.array(F.from_json("value", schema, options)))
+    parsed = lines.where(F.trim("value") != "").withColumn("_record", record_once)
     bad = F.col("_record").isNull() | F.col(f"_record.{CORRUPT}").isNotNull()
     fields = [F.when(~bad, F.col(f"_record.{f.name}")).alias(f.name) for f in record.fields]
     return parsed.select(*fields, *kept, "source_file", F.when(bad, F.col("value")).alias(CORRUPT))
@@ -162,7 +142,9 @@ def conform(raw: DataFrame, target: T.StructType) -> tuple[DataFrame, DataFrame]
         failures.append(F.when(~blank & value.isNull(), F.struct(F.lit(f.name).alias("column"), text.alias("value"))))
     typed = raw.select(*conformed, F.array_compact(F.array(*failures)).alias("_failed"))
     report = (
-        typed.select(F.explode("_failed").alias("f"))
+        # Unlike explode, explode_outer adds no filter that would convert all values once more.
+        typed.select(F.explode_outer("_failed").alias("f"))
+        .where("f IS NOT NULL")
         .groupBy(F.col("f.column").alias("column"), F.col("f.value").alias("value"))
         .agg(F.count(F.lit(1)).alias("rows"))
     )
