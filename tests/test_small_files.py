@@ -29,3 +29,17 @@ def test_files_are_read_in_portions_whatever_their_names_and_sizes(spark, tmp_pa
     assert rows == {name: (records.get(name, 1), len(content)) for name, content in files.items()}
     lines = smallfiles.lines_of(smallfiles.copied_files(spark, root), root).where("source_file LIKE 'a/b/c%'")
     assert [r.value for r in lines.orderBy(TABLE_ORDER).collect()] == ["one", "", " two", "three"]
+
+
+def test_each_line_is_parsed_once(spark, tmp_path):
+    (tmp_path / "a.json").write_text(json.dumps({"ts": "x", "userId": "7"}) + "\n{cut\n")
+
+    def parsers(df):
+        plan = df._jdf.queryExecution().optimizedPlan().toString().lower()
+        return plan.count("from_json(") + plan.count("parsejson") + plan.count("parse_json(")
+
+    events, report = jsonfiles.conformed_events(spark, str(tmp_path))
+    songs, _ = jsonfiles.conformed_by_paths(spark, str(tmp_path), jsonfiles.SONG_PATHS, jsonfiles.STAGING_SONGS)
+    assert [parsers(events), parsers(songs)] == [1, 1]
+    assert [r.userId for r in events.collect()] == [7] and songs.count() == 1
+    assert sorted(tuple(r) for r in report.select("column", "value", "rows").collect()) == [("corrupt_record", "{cut", 1), ("ts", "x", 1)]

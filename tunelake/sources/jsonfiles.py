@@ -199,8 +199,8 @@ def conformed_by_paths(
     are not JSON objects are only reported."""
     if len(paths) != len(target.fields):
         raise ValueError(f"{len(paths)} paths for {len(target.fields)} columns")
-    lines = _json_lines(spark, root).where(F.trim("value") != "")
-    parsed = lines.select("value", F.try_parse_json("value").alias("record"))
+    lines = lines_of(copied_files(spark, root), root).where(F.trim("value") != "")
+    parsed = lines.select("value", F.explode(F.array(F.try_parse_json("value"))).alias("record"))
     is_object = F.coalesce(F.schema_of_variant("record").startswith("OBJECT"), F.lit(False))
     raw = parsed.where(is_object).select(*[F.try_variant_get("record", p, "string").alias(f.name) for p, f in zip(paths, target.fields)])
     typed, report = conform(raw, target)
