@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tunelake.operators.quality import RowCountError, gate_row_counts, quality_report
-from tunelake.plans import star, text, weblog
+from tunelake.plans import activity, star, text, weblog
 from tunelake.runtime import new_work_dir
 from tunelake.schemas import LOG_EVENT, SONG_RECORD
 from tunelake.sinks.files import bulk_load_tsv, read_csv, write_csv_quoted
@@ -172,3 +172,14 @@ def test_approximate_listeners_per_song(spark, sf001):
     exact = {r.song_id: r.n for r in exact.collect()}
     assert approx.keys() == exact.keys()
     assert all(abs(approx[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
+
+
+def test_log_summaries_compare_digests_instead_of_whole_rows(spark):
+    row = {"ts": 1541030740600, "page": "NextSong", "userId": "7", "sessionId": 3, "song": "s", "userAgent": "long text"}
+    log = _log(spark, [row | {"length": 0.0}, row | {"length": -0.0}, row | {"length": None}, row | {"userAgent": None}])
+    late, sessions = activity.late_and_repeated_rows_df(log), activity.session_summary_df(log)
+    assert [(r.rows, r.repeated) for r in late.collect()] == [(4, 1)]
+    assert [(r.events, r.plays) for r in sessions.collect()] == [(3, 3)]
+    for df in (late, sessions):
+        plan = df._jdf.queryExecution().optimizedPlan().toString()
+        assert not any("userAgent" in line for line in plan.splitlines() if "Aggregate [" in line)
