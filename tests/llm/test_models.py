@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tunelake.llm import language, quality, topk, toxicity
+from tunelake.llm import language, mixing, quality, topk, toxicity
 
 SOUNDS = {"aa": ["ka", "mo", "ri", "ta"], "bb": ["sch", "ung", "ein", "ver"]}
 
@@ -101,3 +101,8 @@ def test_nearest_embeddings_count_in_64ths(spark, tmp_path):
     spark.createDataFrame(rows, "vec_id bigint, embedding array<float>").write.parquet(str(tmp_path / "embeddings.parquet"))
     found = topk.nearest_embeddings(spark, str(tmp_path)).orderBy("rank").collect()
     assert [tuple(r) for r in found] == [(0, 1, 1, 32 * 63), (0, 2, 2, -64)]
+
+
+def test_long_words_keep_the_context_of_all_their_letters():
+    ends = mixing.bits_of([b"q" * 10 + b"a" * 30, b"r" * 10 + b"a" * 30]).slots[2].reshape(2, -1)[:, -8:]
+    assert (ends[0] != ends[1]).any()
