@@ -20,7 +20,8 @@ def relative_path(root: str) -> Column:
         base = base[: base.rfind("/", 0, wildcard.start()) + 1]
     base = base.rstrip("/")
     # File paths are URIs: decode their escapes, but keep plus signs as they are.
-    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    uri = F.col("_metadata.file_path")
+    path = F.when(F.contains(uri, F.lit("%")), F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))).otherwise(uri)
 
     def below_base(path: Column) -> Column:
         start = F.locate(f"{base}/", path)
