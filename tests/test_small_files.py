@@ -43,3 +43,24 @@ def test_each_line_is_parsed_once(spark, tmp_path):
     assert [parsers(events), parsers(songs)] == [1, 1]
     assert [r.userId for r in events.collect()] == [7] and songs.count() == 1
     assert sorted(tuple(r) for r in report.select("column", "value", "rows").collect()) == [("corrupt_record", "{cut", 1), ("ts", "x", 1)]
+
+
+def test_known_files_are_left_out_until_they_change(spark, tmp_path):
+    for n in range(3):
+        (tmp_path / f"{n}.json").write_text("{}\n")
+    known = smallfiles.copied_files(spark, str(tmp_path)).select("file", "bytes", "modified")
+    assert known.count() == 3
+    (tmp_path / "1.json").write_text("{}\n{}\n")
+    (tmp_path / "3.json").write_text("{}\n")
+    again = smallfiles.copied_files(spark, str(tmp_path), known=known)
+    assert sorted(r.source_file for r in again.collect()) == ["1.json", "3.json"]
+
+
+def test_staging_stores_the_parsed_lines_once(spark, tmp_path, monkeypatch):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.json").write_text(json.dumps({"ts": "1.5E3", "registration": "x"}) + "\n{cut\n")
+    stored = []
+    monkeypatch.setattr(jsonfiles, "stored_once", lambda df, label, store=jsonfiles.stored_once: stored.append(label) or store(df, label))
+    staged = jsonfiles.stage_events(spark, str(tmp_path / "in"), str(tmp_path / "staged"), str(tmp_path / "report"))
+    assert [r.ts for r in staged.collect()] == [1500] and len(stored) == 1
+    assert {r.value for r in spark.read.parquet(str(tmp_path / "report")).collect()} == {"x", "{cut"}
