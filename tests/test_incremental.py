@@ -60,6 +60,17 @@ def test_incremental_load_merges_every_table_over_restarts_and_late_files(spark,
     assert len(list((tmp_path / "out" / "users").glob("turn=*"))) == 2
 
 
+def test_incremental_load_reads_each_catalog_file_once(spark, tmp_path):
+    out = str(tmp_path / "out")
+    _put(tmp_path / "logs" / "a.json", _play(DAY_MS, "paid"))
+    for new in ([1], [2], []):
+        for n in new:
+            _put(tmp_path / "songs" / f"{n}.json", _song(n, "one"))
+        logstream.incremental_star_load(spark, str(tmp_path / "songs"), f"{tmp_path}/logs/*.json", f"{tmp_path}/logs", out)
+    read = spark.read.parquet(f"{out}/catalog_files").collect()
+    assert sorted(r.file.rsplit("/", 1)[1] for r in read) == ["1.json", "2.json"]
+
+
 def test_distributed_layout_broadcasts_small_dimensions_only(spark, sf001, tmp_path):
     tables = ssb.read_tables(spark, sf001)
     before = {d.name for d in spark.catalog.listDatabases()}
