@@ -33,6 +33,18 @@ def test_songs_that_land_late_reach_stored_plays(spark, tmp_path):
     assert sorted(r.corrupt_record for r in spark.read.parquet(f"{out}/rejects").collect()) == sorted([CUT_OFF, "junk"])
 
 
+def test_the_stream_keeps_no_list_of_catalog_files(spark, tmp_path):
+    for n in range(30):
+        _put(tmp_path / "in" / "songs" / f"{n}.json", _song(n, f"song {n}"))
+    _put(tmp_path / "in" / "log" / "a.json", _play(DAY_MS, "free", "song 1"))
+    out = tmp_path / "out"
+    for _ in range(2):
+        songs = catalogstream.catalog_stream_load(spark, f"{tmp_path}/in/songs", f"{tmp_path}/in/log/*", f"{tmp_path}/in", str(out))
+        assert songs.count() == 30
+    listed = "".join(p.read_text() for p in (out / "checkpoint" / "sources").glob("*/[0-9]*"))
+    assert "/log/a.json" in listed and "/songs/" not in listed
+
+
 @pytest.mark.parametrize("load", ["relational", "lake", "warehouse", "scheduled", "backfill"])
 def test_malformed_catalog_lines_become_no_songs(spark, tmp_path, load):
     songs, log, out = str(tmp_path / "songs"), str(tmp_path / "log"), str(tmp_path / "out")
