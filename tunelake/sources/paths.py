@@ -19,10 +19,12 @@ def relative_path(root: str, path: Column | None = None) -> Column:
     if wildcard:
         base = base[: base.rfind("/", 0, wildcard.start()) + 1]
     base = base.rstrip("/")
+    stored, escaped = path, F.lit(False)
     if path is None:
         # File paths are URIs: decode their escapes, but keep plus signs as they are.
-        uri = F.col("_metadata.file_path")
-        path = F.when(F.contains(uri, F.lit("%")), F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))).otherwise(uri)
+        stored = F.col("_metadata.file_path")
+        escaped = F.contains(stored, F.lit("%"))
+        path = F.when(escaped, F.url_decode(F.replace(stored, F.lit("+"), F.lit("%2B")))).otherwise(stored)
 
     def below_base(path: Column) -> Column:
         start = F.locate(f"{base}/", path)
@@ -31,5 +33,7 @@ def relative_path(root: str, path: Column | None = None) -> Column:
             path.endswith(base), F.substring_index(path, "/", -1)
         ).otherwise(unknown.cast("string"))
 
-    # As the value of a one-item array, the decoded path is worked out once a row.
-    return F.transform(F.array(path), below_base)[0]
+    # Most paths need no decoding. In the others, as the value of a one-item array, it is done once a row.
+    start = F.locate(f"{base}/", stored)
+    plain = F.substring(stored, start + F.lit(len(base) + 1), F.length(stored))
+    return F.when(~escaped & (start > 0), plain).otherwise(F.transform(F.array(path), below_base)[0])
