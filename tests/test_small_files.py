@@ -2,6 +2,8 @@
 
 import json
 
+from pyspark.sql import types as T
+
 from tunelake.operators.ordering import TABLE_ORDER
 from tunelake.sources import jsonfiles, smallfiles
 from tunelake.sources.files import file_manifest
@@ -64,3 +66,13 @@ def test_staging_stores_the_parsed_lines_once(spark, tmp_path, monkeypatch):
     staged = jsonfiles.stage_events(spark, str(tmp_path / "in"), str(tmp_path / "staged"), str(tmp_path / "report"))
     assert [r.ts for r in staged.collect()] == [1500] and len(stored) == 1
     assert {r.value for r in spark.read.parquet(str(tmp_path / "report")).collect()} == {"x", "{cut"}
+
+
+def test_each_value_is_converted_once(spark):
+    # Made-up texts at the edges of what an integer column takes.
+    texts = ["7", "-7", " 7 ", "007", "7.9", "1.5E3", "2147483647", "2147483648", "999999999", "7\n", "", " ", "x", None]
+    lines = spark.createDataFrame([(t,) for t in texts], "userId string")
+    typed = jsonfiles.checked(lines, T.StructType([T.StructField("userId", T.IntegerType())]))
+    assert [r.userId for r in typed.collect()] == [7, -7, 7, 7, 7, 1500, 2147483647, None, 999999999, 7, None, None, None, None]
+    assert [r._failed[0].value for r in typed.where("_failed IS NOT NULL").collect()] == ["2147483648", "x"]
+    assert typed._jdf.queryExecution().optimizedPlan().toString().count("decimal(38,10)") == 1
