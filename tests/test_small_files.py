@@ -5,6 +5,7 @@ import json
 from pyspark.sql import types as T
 
 from tunelake.operators.ordering import TABLE_ORDER
+from tunelake.plans import pipelines
 from tunelake.sources import jsonfiles, smallfiles
 from tunelake.sources.files import file_manifest
 
@@ -76,3 +77,21 @@ def test_each_value_is_converted_once(spark):
     assert [r.userId for r in typed.collect()] == [7, -7, 7, 7, 7, 1500, 2147483647, None, 999999999, 7, None, None, None, None]
     assert [r._failed[0].value for r in typed.where("_failed IS NOT NULL").collect()] == ["2147483648", "x"]
     assert typed._jdf.queryExecution().optimizedPlan().toString().count("decimal(38,10)") == 1
+
+
+def test_a_backfill_stores_only_plays_of_its_days(spark, tmp_path, monkeypatch):
+    (tmp_path / "songs").mkdir()
+    (tmp_path / "songs" / "a.json").write_text(json.dumps({"song_id": "S", "artist_id": "A"}) + "\n")
+    (tmp_path / "logs").mkdir()
+    plays = [{"page": page, "ts": 1541376000000 + day * 86_400_000, "userId": "7"} for page in ("NextSong", "Home") for day in range(-3, 9)]
+    (tmp_path / "logs" / "a.json").write_text("".join(json.dumps(p) + "\n" for p in plays) + "{cut\n")
+    stored = {}
+
+    def store(df, label, store=pipelines.stored_once):
+        stored[label] = store(df, label)
+        return stored[label]
+
+    monkeypatch.setattr(pipelines, "stored_once", store)
+    rows = pipelines.interval_backfill(spark, str(tmp_path / "songs"), str(tmp_path / "logs"), str(tmp_path / "out"))
+    assert rows.count() == 7 and stored["parsed-log"].count() == 7 + 1
+    assert [r.corrupt_record for r in spark.read.parquet(str(tmp_path / "out" / "rejects")).collect()] == ["{cut"]
