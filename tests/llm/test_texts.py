@@ -182,6 +182,29 @@ def test_passages_around_a_common_line(spark, monkeypatch):
     assert 50 <= sum(map(bool, want.values())) < len(rows) / 10
 
 
+@pytest.mark.parametrize("found", [substrings.with_repeated_bytes, passages.with_repeated_words])
+def test_copies_of_a_crowded_text_share_rows(spark, monkeypatch, found):
+    monkeypatch.setattr(repeats, "GROUP_ROWS", 100)
+    saved, held = repeats.saved, []
+
+    def noted(df, label):
+        stored = saved(df, label)
+        if label == "repeats-crowded":
+            held.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(repeats, "saved", noted)
+    # Made-up text, the same in all documents.
+    text = " ".join(f"word{i}" for i in range(60))
+    docs = spark.createDataFrame([(i, text) for i in range(2000)], "doc_id bigint, text string").coalesce(4)
+    rows = found(docs).collect()
+    whole = [(0, len(text) if found is substrings.with_repeated_bytes else 60)]
+    keeps = {r.doc_id for r in rows if repeats.merged(r.repeated) != whole}
+    assert len(rows) == 2000 and keeps == (set() if found is substrings.with_repeated_bytes else {0})
+    # Each document has several stretches, but far fewer rows stand for them than there are documents.
+    assert 0 < held[0] < 1000
+
+
 def test_suffix_order_matches_sorting():
     import numpy as np
 

@@ -34,6 +34,8 @@ FILTER_BITS = 27
 KEY_BITS = 32
 #: Most stretches that are compared as one group, which a task holds in memory.
 GROUP_ROWS = 10_000
+#: Copies of a stretch are held in one row for 2 to this power of documents that follow each other.
+NEIGHBOURS = 6
 #: Into how many runs the windows of a larger group are cut at a time.
 CUTS = 4
 
@@ -214,11 +216,22 @@ def with_repeats(
     settled, width = [], windows.places
     crowd = texts.mapInArrow(crowded_runs, part) if filters[1].any() else None
     while crowd is not None:
-        crowd = saved(crowd.withColumns({"anchor": F.xxhash64("common"), "content": F.sha2("payload", 256)}).drop("common"), "repeats-crowded")
-        if crowd.isEmpty():
+        # A text found everywhere would bring all its copies into one task, so each row holds those of some neighbouring documents.
+        same = F.struct(
+            F.xxhash64("common").alias("anchor"), (F.col("place") - F.col("start")).alias("ahead"), (F.col("end") - F.col("start")).alias("size"), "payload"
+        )
+        held = crowd.groupBy(F.sha2("payload", 256).alias("content"), F.shiftright("row", NEIGHBOURS).alias("block")).agg(
+            F.first(same).alias("stretch"), F.collect_list(F.struct("doc_id", "row", "start")).alias("found"),
+            F.count("*").alias("copies"), F.min("doc_id").alias("first"), F.min(F.struct("row", "start")).alias("lead"),
+        )
+        held = saved(held, "repeats-crowded")
+        if held.isEmpty():
             break
-        counted = crowd.groupBy("content").agg(F.count("*").alias("copies"), F.min("doc_id").alias("first"), F.min(F.struct("row", "start")).alias("lead"))
-        rated = crowd.join(counted, "content").withColumn("again", F.coalesce(again, F.lit(False)))
+        counted = held.groupBy("content").agg(F.sum("copies").alias("copies"), F.min("first").alias("first"), F.min("lead").alias("lead"))
+        counted = held.select("content", "block").join(counted, "content")
+        rated = held.drop("copies", "first", "lead").join(counted, ["content", "block"])
+        rated = rated.select("stretch.*", "copies", "first", "lead", F.explode("found").alias("at")).select("*", "at.*")
+        rated = rated.withColumns({"place": F.col("start") + F.col("ahead"), "end": F.col("start") + F.col("size"), "again": F.coalesce(again, F.lit(False))})
         settled.append(rated.where("again").select("row", "start", "end"))
         if width == 1:
             break
