@@ -67,7 +67,7 @@ def with_repeated_words(docs: DataFrame, window_words: int = WINDOW_WORDS) -> Da
             yield pa.RecordBatch.from_pydict({"row": row[new], "start": start[new], "end": start[last] + 1})
 
     windows = Windows(word_hashes, window_words, min(ANCHOR_WORDS, window_words))
-    return with_repeats(docs, windows, F.min("doc_id") < F.max("doc_id"), payloads, compare, F.col("first") < F.col("doc_id"))
+    return with_repeats(docs, windows, F.min("doc_id") < F.max("doc_id"), payloads, compare, lambda doc_id, copies, first: first < doc_id)
 
 
 def without_repeated_words(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:

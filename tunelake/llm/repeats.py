@@ -144,13 +144,24 @@ def passes(bits: np.ndarray, anchors: np.ndarray) -> np.ndarray:
     return (bits[one >> 6] >> (one & 63) & bits[two >> 6] >> (two & 63) & 1).astype(bool)
 
 
+def joined_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Runs of window starts, listed for several documents at a time, joined where they touch."""
+    for batch in batches:
+        for listed in batch["runs"]:
+            row, start, end = (listed.values.field(n).to_numpy() for n in ("row", "start", "end"))
+            order = np.lexsort((start, row))
+            row, start, end = row[order], start[order], end[order]
+            new = np.flatnonzero(np.concatenate([[True], (np.diff(row) != 0) | (start[1:] != end[:-1])]))
+            yield pa.RecordBatch.from_pydict({"row": row[new], "start": start[new], "end": end[np.append(new[1:], len(row)) - 1]})
+
+
 def with_repeats(
     docs: DataFrame,
     windows: Windows,
     repeats: Column,
     payloads: Callable[[bytes, list[int], list[int]], list[bytes]],
     compare: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
-    again: Column,
+    again: Callable[[Column, Column, Column], Column],
 ) -> DataFrame:
     """``docs`` with ``repeated``: starts and ends, in units, of stretches covered by repeated windows.
 
@@ -160,8 +171,8 @@ def with_repeats(
     starts. Stretches may touch or overlap and are in order of their starts; texts without any have
     null. A column of ``docs`` that is named ``repeated`` gives way to the result.
 
-    ``again`` says of a whole stretch that its windows are repeated, from its ``doc_id``, the number of
-    its ``copies`` and the ``first`` doc_id among them.
+    ``again`` says of a whole stretch that its windows are repeated, from its doc_id, the number of
+    its copies and the first doc_id among them.
     """
     filters = repeated_anchors(docs, windows, repeats)
     get_filters = shared(docs.sparkSession, filters)
@@ -230,13 +241,16 @@ def with_repeats(
         counted = held.groupBy("content").agg(F.sum("copies").alias("copies"), F.min("first").alias("first"), F.min("lead").alias("lead"))
         counted = held.select("content", "block").join(counted, "content")
         rated = held.drop("copies", "first", "lead").join(counted, ["content", "block"])
-        rated = rated.select("stretch.*", "copies", "first", "lead", F.explode("found").alias("at")).select("*", "at.*")
-        rated = rated.withColumns({"place": F.col("start") + F.col("ahead"), "end": F.col("start") + F.col("size"), "again": F.coalesce(again, F.lit(False))})
-        settled.append(rated.where("again").select("row", "start", "end"))
+        known = lambda at: F.coalesce(again(at.doc_id, F.col("copies"), F.col("first")), F.lit(False))
+        runs = F.transform(F.filter("found", known), lambda at: F.struct(at.row.alias("row"), at.start.alias("start"), (at.start + F.col("stretch.size")).alias("end")))
+        blocks = rated.select("block", runs.alias("runs")).where(F.size("runs") > 0).groupBy("block").agg(F.flatten(F.collect_list("runs")).alias("runs"))
+        settled.append(blocks.select("runs").mapInArrow(joined_runs, "row bigint, start bigint, end bigint"))
         if width == 1:
             break
         # One of the settled copies stays, for others to be compared with.
-        rest = rated.where(~F.col("again") | (F.struct("row", "start") == F.col("lead")))
+        left = F.filter("found", lambda at: ~known(at) | (F.struct(at.row, at.start) == F.col("lead")))
+        rest = rated.select("stretch.*", F.explode(left).alias("at")).select("*", "at.*")
+        rest = rest.withColumns({"place": F.col("start") + F.col("ahead"), "end": F.col("start") + F.col("size")})
         rest = rest.join(rest.groupBy("anchor").agg(F.count("*").alias("stretches")).where("stretches > 1"), "anchor")
         groups = groups.union(rest.where(F.col("stretches") <= GROUP_ROWS).select(groups.columns))
         width = -(-width // CUTS)

@@ -129,7 +129,7 @@ def with_repeated_bytes(docs: DataFrame, match_bytes: int = MATCH_BYTES) -> Data
         yield flush()
 
     windows = Windows(byte_hashes, match_bytes, min(ANCHOR_BYTES, match_bytes))
-    return with_repeats(docs, windows, F.count("*") > 1, payloads, compare, F.col("copies") > 1)
+    return with_repeats(docs, windows, F.count("*") > 1, payloads, compare, lambda doc_id, copies, first: copies > 1)
 
 
 def document_substrings(spark: SparkSession, tables_dir: str) -> DataFrame:
